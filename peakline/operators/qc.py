@@ -67,8 +67,8 @@ def ratio_fit_qc(fitted_points: DataFrame) -> DataFrame:
         for c in RATIO_QC_COLUMNS])
 
 
-def intensity_fit_qc_from_fits(fits: DataFrame) -> DataFrame:
-    """Single-mode QC per curve from the fit table: mean = the fit, std = 0 and
+def intensity_qc_columns() -> list:
+    """Single-mode QC per curve from the fit columns: mean = the fit, std = 0 and
     cv = 0 (null at mean 0), all null for a curve without a fit."""
     cols = []
     for name, column in INTENSITY_QC_PARAMS:
@@ -76,7 +76,7 @@ def intensity_fit_qc_from_fits(fits: DataFrame) -> DataFrame:
         cols += [v.alias(f"mean_{name}"),
                  F.when(v.isNotNull(), F.lit(0.0)).alias(f"std_{name}"),
                  F.when(v != 0, F.lit(0.0)).alias(f"cv_{name}")]
-    return fits.select("experiment_id", "peptide", "regression_category", *cols)
+    return cols
 
 
 def intensity_fit_qc(fitted_points: DataFrame) -> DataFrame:

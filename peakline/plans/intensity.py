@@ -20,8 +20,9 @@ from pyspark.sql import functions as F
 from peakline.operators.curves import INTENSITY_CURVE_KEY, fit_intensity_curves, regression_category
 from peakline.operators.intensities import cells_from_rows, pool_unlabelled_experiments, precursor_rows
 from peakline.operators.joins import join_intensity_concentrations
-from peakline.operators.qc import INTENSITY_QC_COLUMNS, intensity_fit_qc_from_fits
+from peakline.operators.qc import INTENSITY_QC_COLUMNS, intensity_qc_columns
 from peakline.operators.sheets import unpivot_timepoints
+from peakline.session import stage_table
 
 INTENSITY_COLUMNS = (
     "experiment_id", "peptide", "protein", "day", "condition", "wash_type",
@@ -32,26 +33,32 @@ INTENSITY_COLUMNS = (
 
 
 def intensity_points(transitions: DataFrame, sheet_cells: DataFrame, deduplicated: bool = False,
-                     pool_unlabelled: bool = False) -> DataFrame:
+                     pool_unlabelled: bool = False, staged: bool = True) -> DataFrame:
     """Cells with their concentration and regression category (before fitting).
 
-    Keeps ``day_text`` for ordering the written result.
+    Keeps ``day_text`` for ordering the written result. With ``staged`` the
+    points (and, when pooling, the precursor rows the pooling flag is read
+    from) are written once under the checkpoint folder, since each feeds an
+    aggregate that is joined back to it.
     """
     rows = precursor_rows(transitions, deduplicated)
     if pool_unlabelled:
+        if staged:
+            rows = stage_table(rows, "precursor-rows")
         rows = pool_unlabelled_experiments(rows)
     cells = cells_from_rows(rows)
     points = join_intensity_concentrations(cells, unpivot_timepoints(sheet_cells))
-    return points.withColumn("regression_category", regression_category())
+    points = points.withColumn("regression_category", regression_category())
+    return stage_table(points, "intensity-points") if staged else points
 
 
 def intensity_result(transitions: DataFrame, sheet_cells: DataFrame, deduplicated: bool = False,
-                     pool_unlabelled: bool = False) -> DataFrame:
+                     pool_unlabelled: bool = False, staged: bool = True) -> DataFrame:
     """Full single-mode result, keeping ``day_text`` for ordering."""
-    points = intensity_points(transitions, sheet_cells, deduplicated, pool_unlabelled)
+    points = intensity_points(transitions, sheet_cells, deduplicated, pool_unlabelled, staged)
     fits = fit_intensity_curves(points)
-    curve = fits.join(intensity_fit_qc_from_fits(fits), list(INTENSITY_CURVE_KEY))
-    return points.join(curve.drop("n_points"), list(INTENSITY_CURVE_KEY), "left")
+    curve = fits.select(*INTENSITY_CURVE_KEY, "r2", "intercept", "slope", *intensity_qc_columns())
+    return points.join(curve, list(INTENSITY_CURVE_KEY), "left")
 
 
 def calibrate_intensity(transitions: DataFrame, sheet_cells: DataFrame,

@@ -26,6 +26,7 @@ from peakline.operators.pairs import isotope_area_ratios
 from peakline.operators.profile import detect_isotope_pairs
 from peakline.operators.qc import QC_KEY, RATIO_QC_COLUMNS, ratio_fit_qc
 from peakline.operators.sheets import unpivot_dilutions
+from peakline.session import stage_table
 
 PAIRED_COLUMNS = (
     "experiment_id", "peptide", "replicate", "product_charge", "fragment_ion",
@@ -50,14 +51,31 @@ def fitted_paired_points(points: DataFrame) -> DataFrame:
     return points.join(fits, list(RATIO_CURVE_KEY), "left")
 
 
+PAIRED_INPUT_COLUMNS = ("experiment_id", "row_pos", "peptide", "replicate", "precursor_mz",
+                        "product_charge", "fragment_ion", "area")
+
+
 def paired_result(transitions: DataFrame, sheet_cells: DataFrame,
-                  deduplicated: bool = False, only_paired: bool = True) -> DataFrame:
-    """Full paired result, keeping the raw fragment name for ordering."""
+                  deduplicated: bool = False, only_paired: bool = True,
+                  staged: bool = True) -> DataFrame:
+    """Full paired result, keeping the raw fragment name for ordering.
+
+    With ``staged`` (the default) the current rows and the calibration points
+    are each written once under the checkpoint folder, because both feed an
+    aggregate that is joined back to them; without it Spark would recompute
+    their shuffles for every use.
+    """
     cur = transitions if deduplicated else current_rows(transitions)
+    cur = cur.select(*PAIRED_INPUT_COLUMNS)
+    if staged and only_paired:
+        cur = stage_table(cur, "paired-current-rows")
     if only_paired:
         paired = detect_isotope_pairs(cur, deduplicated=True).where(F.col("has_pairs"))
         cur = cur.join(paired.select("experiment_id"), "experiment_id", "left_semi")
-    fitted = fitted_paired_points(paired_points(cur, sheet_cells, deduplicated=True))
+    points = paired_points(cur, sheet_cells, deduplicated=True)
+    if staged:
+        points = stage_table(points, "paired-points")
+    fitted = fitted_paired_points(points)
     result = fitted.join(ratio_fit_qc(fitted), list(QC_KEY), "left")
     return result.withColumnRenamed("replicate_norm", "replicate")
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on: UTC timestamps, adaptive execution (runtime
 # broadcast of small join sides, partition coalescing, skew-join splitting) and
@@ -25,6 +25,7 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
     """A session with :data:`RECOMMENDED_CONF`, for local runs and tests."""
     builder = (SparkSession.builder.master(master).appName(app_name)
                .config("spark.ui.enabled", "false")
+               .config("spark.ui.showConsoleProgress", "false")
                .config("spark.sql.shuffle.partitions", str(shuffle_partitions)))
     for key, value in RECOMMENDED_CONF.items():
         builder = builder.config(key, value)
@@ -59,3 +60,18 @@ def work_path(spark: SparkSession, name: str) -> str:
     """A new, unique folder path under the checkpoint folder for one job run."""
     base = checkpoint_dir(spark).rstrip("/")
     return f"{base}/peakline/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def stage_table(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` once as a Parquet table under the checkpoint folder and
+    return a DataFrame reading it back.
+
+    Used where a plan would otherwise recompute a shared intermediate (it feeds
+    an aggregate and is joined back to that aggregate's result). The written
+    table cuts the lineage, survives the loss of executors, and its re-reads
+    get column pruning and filter pushdown.
+    """
+    spark = df.sparkSession
+    path = work_path(spark, name)
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
