@@ -18,7 +18,7 @@ from peakline.operators.current import current_rows
 def normalize_replicates(transitions: DataFrame) -> DataFrame:
     """Replicate names with the dilution prefix repaired: ``1_x`` becomes ``D1_x``."""
     reps = (transitions.where(F.col("replicate").isNotNull())
-            .groupBy("experiment_id", "replicate").agg())
+            .select("experiment_id", "replicate").distinct())
     return reps.select("experiment_id", "replicate",
                        C.normalized_replicate("replicate").alias("replicate_norm"))
 
@@ -38,7 +38,7 @@ def dilution_run_columns(peptide: str = "peptide", rep_norm: str = "replicate_no
 def annotate_dilution_runs(transitions: DataFrame) -> DataFrame:
     """Per (experiment, peptide, replicate): dilution, run order, partial name and QC group."""
     runs = (transitions.where(F.col("peptide").isNotNull() & F.col("replicate").isNotNull())
-            .groupBy("experiment_id", "peptide", "replicate").agg())
+            .select("experiment_id", "peptide", "replicate").distinct())
     runs = runs.withColumn("replicate_norm", C.normalized_replicate("replicate"))
     return runs.select("experiment_id", "peptide", "replicate", "replicate_norm",
                        *dilution_run_columns())
@@ -56,7 +56,7 @@ def condition_columns(rep: str = "replicate") -> list:
 def annotate_conditions(transitions: DataFrame) -> DataFrame:
     """Per (experiment, replicate): day, condition and wash type from the name."""
     reps = (transitions.where(F.col("replicate").isNotNull())
-            .groupBy("experiment_id", "replicate").agg())
+            .select("experiment_id", "replicate").distinct())
     return reps.select("experiment_id", "replicate",
                        C.day_text_of("replicate").try_cast("int").alias("day"),
                        C.condition_of("replicate").alias("condition"),
@@ -66,7 +66,7 @@ def annotate_conditions(transitions: DataFrame) -> DataFrame:
 def label_curves(transitions: DataFrame) -> DataFrame:
     """Per (experiment, peptide, fragment, charge): the curve labels of both modes."""
     frags = (transitions.where(F.col("peptide").isNotNull() & F.col("fragment_ion").isNotNull())
-             .groupBy("experiment_id", "peptide", "fragment_ion", "product_charge").agg())
+             .select("experiment_id", "peptide", "fragment_ion", "product_charge").distinct())
     plot_cat = C.plot_cat_of("peptide", "fragment_ion", "product_charge")
     charged = C.charged_fragment("fragment_ion", "product_charge")
     return frags.select(

@@ -36,7 +36,7 @@ def dixon_q(fitted_points: DataFrame, value: str = "gradient") -> DataFrame:
     One value per point row (a curve counts once per point); null and infinite
     values are left out. Groups with no finite value report n_values 0 and Q 0.
     """
-    groups = fitted_points.groupBy(*QC_KEY).agg()
+    groups = fitted_points.select(*QC_KEY).distinct()
     q = dixon_q_table(fitted_points, QC_KEY, value)
     return (groups.join(q, list(QC_KEY), "left")
             .select(*QC_KEY,

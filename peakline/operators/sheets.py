@@ -188,9 +188,9 @@ def sheet_peptide_mismatch(transitions: DataFrame, sheet_cells: DataFrame) -> Da
     silently dropping out of calibration.
     """
     measured = (transitions.where(F.col("peptide").isNotNull())
-                .groupBy("experiment_id", "peptide").agg())
+                .select("experiment_id", "peptide").distinct())
     listed = (sheet_peptides(sheet_cells).where(F.col("peptides").isNotNull())
-              .groupBy("experiment_id", F.col("peptides").alias("peptide")).agg())
+              .select("experiment_id", F.col("peptides").alias("peptide")).distinct())
     norm = F.lower(F.trim(F.col("peptide")))
 
     def nearest(other: DataFrame) -> DataFrame:

@@ -12,11 +12,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from peakline.operators import annotate, intensities, pairs, profile, qc, sheets
+from peakline.operators import annotate, audits, intensities, pairs, profile, qc, sheets, sketches
 from peakline.operators.current import current_rows
-from peakline.operators.curves import fit_intensity_curves, fit_ratio_curves
+from peakline.operators.curves import fit_intensity_curves, fit_ratio_curves, label_ratio_points
 from peakline.operators.joins import join_intensity_concentrations, join_ratio_concentrations
-from peakline.plans import intensity, paired
+from peakline.plans import auto, intensity, paired, reports
+from peakline.session import stage_table, work_path
+from peakline.sources import ingest
 from peakline.sources.tables import read_table
 
 
@@ -122,13 +124,12 @@ def join_intensity_concentrations_job(spark: SparkSession, folder: str) -> DataF
 
 
 def fit_ratio_curves_job(spark: SparkSession, folder: str) -> DataFrame:
-    points = paired.paired_points(_t(spark, folder), _s(spark, folder))
-    return fit_ratio_curves(points).select("experiment_id", "peptide", "plot_cat", "n_points",
+    return _ratio_fits(spark, folder).select("experiment_id", "peptide", "plot_cat", "n_points",
                                            "gradient", "intercept", "r2")
 
 
 def fit_intensity_curves_job(spark: SparkSession, folder: str) -> DataFrame:
-    points = intensity.intensity_points(_t(spark, folder), _s(spark, folder))
+    points = intensity.intensity_points(_t(spark, folder), _s(spark, folder), staged=False)
     return fit_intensity_curves(points).select("experiment_id", "peptide", "regression_category",
                                                "n_points", "slope", "intercept", "r2")
 
@@ -139,12 +140,8 @@ def dixon_q_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def ratio_fit_qc_job(spark: SparkSession, folder: str) -> DataFrame:
-    fitted = paired.fitted_paired_points(paired.paired_points(
-        current_rows(_t(spark, folder)).join(
-            profile.detect_isotope_pairs(_t(spark, folder)).where(F.col("has_pairs"))
-            .select("experiment_id"), "experiment_id", "left_semi"),
-        _s(spark, folder), deduplicated=True))
-    return qc.ratio_fit_qc(fitted)
+    result = paired.paired_result(_t(spark, folder), _s(spark, folder))
+    return qc.ratio_fit_qc(result.select(*qc.QC_KEY, "gradient", "intercept", "r2"))
 
 
 def intensity_fit_qc_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -164,3 +161,155 @@ def detect_conditions_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def profile_dataset_job(spark: SparkSession, folder: str) -> DataFrame:
     return profile.profile_dataset(_t(spark, folder), _s(spark, folder))
+
+
+# --- routing, summaries and outputs ------------------------------------------------
+
+def _auto_run(spark: SparkSession, folder: str) -> auto.AutoRun:
+    run = auto.run_auto(_t(spark, folder), _s(spark, folder), _e(spark, folder))
+    return auto.write_auto_results(run, work_path(spark, "calibration-results"))
+
+
+def calibrate_auto_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Route every experiment, write paired and single results as two tables,
+    and report each experiment's mode and result row count."""
+    return auto.auto_summary(_auto_run(spark, folder))
+
+
+def summarize_results_job(spark: SparkSession, folder: str) -> DataFrame:
+    return auto.summarize_results(_auto_run(spark, folder))
+
+
+def worst_curves_top_k_job(spark: SparkSession, folder: str) -> DataFrame:
+    return auto.worst_curves_top_k(_auto_run(spark, folder), k=10)
+
+
+def write_calibration_csv_job(spark: SparkSession, folder: str) -> DataFrame:
+    return auto.write_calibration_csv(_auto_run(spark, folder), work_path(spark, "calibration-csv"))
+
+
+def drop_invalid_points_job(spark: SparkSession, folder: str) -> DataFrame:
+    return auto.drop_invalid_points(_t(spark, folder), _s(spark, folder), _e(spark, folder))
+
+
+# --- ingest ------------------------------------------------------------------------
+
+def ingest_transitions_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Current typed rows written partitioned by experiment (quarantine beside them)."""
+    out = ingest.ingest_transitions(_t(spark, folder), _e(spark, folder),
+                                    work_path(spark, "transitions-ingest"))
+    return out.current
+
+
+def ingest_concentration_sheets_job(spark: SparkSession, folder: str) -> DataFrame:
+    sheets_in = sheets.ingest_concentration_sheets(_s(spark, folder), _e(spark, folder))
+    written = ingest.write_concentration_sheets(sheets_in, work_path(spark, "sheet-ingest"))
+    return written.long
+
+
+# --- audits and sketches -----------------------------------------------------------
+
+def dedupe_transition_loads_job(spark: SparkSession, folder: str) -> DataFrame:
+    return audits.dedupe_transition_loads(_t(spark, folder))
+
+
+def late_load_report_job(spark: SparkSession, folder: str) -> DataFrame:
+    return audits.late_load_report(_t(spark, folder), limit_hours=24.0)
+
+
+def missing_area_summary_job(spark: SparkSession, folder: str) -> DataFrame:
+    return audits.missing_area_summary(_t(spark, folder))
+
+
+def multi_protein_peptides_job(spark: SparkSession, folder: str) -> DataFrame:
+    return audits.multi_protein_peptides(_t(spark, folder))
+
+
+def experiment_inventory_job(spark: SparkSession, folder: str) -> DataFrame:
+    return audits.experiment_inventory(_e(spark, folder), _t(spark, folder), _s(spark, folder))
+
+
+def lab_monthly_throughput_job(spark: SparkSession, folder: str) -> DataFrame:
+    return audits.lab_monthly_throughput(_e(spark, folder), _t(spark, folder))
+
+
+def spike_in_standard_trend_job(spark: SparkSession, folder: str) -> DataFrame:
+    return audits.spike_in_standard_trend(_t(spark, folder))
+
+
+def replicate_name_audit_job(spark: SparkSession, folder: str) -> DataFrame:
+    return annotate.replicate_name_audit(_t(spark, folder))
+
+
+def sheet_header_audit_job(spark: SparkSession, folder: str) -> DataFrame:
+    return sheets.sheet_header_audit(_s(spark, folder))
+
+
+def sheet_peptide_mismatch_job(spark: SparkSession, folder: str) -> DataFrame:
+    return sheets.sheet_peptide_mismatch(_t(spark, folder), _s(spark, folder))
+
+
+def duplicate_sheet_rows_job(spark: SparkSession, folder: str) -> DataFrame:
+    return sheets.duplicate_sheet_rows(_s(spark, folder))
+
+
+def approx_distinct_peptides_job(spark: SparkSession, folder: str) -> DataFrame:
+    return sketches.approx_distinct_peptides(_t(spark, folder))
+
+
+def approx_area_quantiles_job(spark: SparkSession, folder: str) -> DataFrame:
+    return sketches.approx_area_quantiles(_t(spark, folder))
+
+
+def approx_top_fragments_job(spark: SparkSession, folder: str) -> DataFrame:
+    return sketches.approx_top_fragments(_t(spark, folder), k=20)
+
+
+# --- reports on results --------------------------------------------------------------
+
+def _paired(spark: SparkSession, folder: str) -> DataFrame:
+    return paired.paired_result(_t(spark, folder), _s(spark, folder))
+
+
+def _ratio_fits(spark: SparkSession, folder: str) -> DataFrame:
+    points = stage_table(paired.paired_points(_t(spark, folder), _s(spark, folder)),
+                         "ratio-points")
+    return fit_ratio_curves(points)
+
+
+def back_calculated_concentrations_job(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.back_calculated_concentrations(_paired(spark, folder))
+
+
+def calibration_residuals_job(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.calibration_residuals(intensity.calibrate_intensity(_t(spark, folder),
+                                                                       _s(spark, folder)))
+
+
+def replicate_cv_by_level_job(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.replicate_cv_by_level(_paired(spark, folder))
+
+
+def peptide_best_fragment_job(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.peptide_best_fragment(_ratio_fits(spark, folder))
+
+
+def cross_experiment_slope_drift_job(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.cross_experiment_slope_drift(_ratio_fits(spark, folder), _e(spark, folder))
+
+
+def protein_curve_summary_job(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.protein_curve_summary(intensity.calibrate_intensity(_t(spark, folder),
+                                                                       _s(spark, folder)))
+
+
+def quantify_unknown_replicates_job(spark: SparkSession, folder: str) -> DataFrame:
+    cur = stage_table(current_rows(_t(spark, folder)), "current-rows")
+    ratios = stage_table(pairs.isotope_area_ratios(cur, deduplicated=True), "ratios")
+    dil = sheets.unpivot_dilutions(_s(spark, folder))
+    points = label_ratio_points(join_ratio_concentrations(ratios, dil))
+    return reports.quantify_unknown_replicates(ratios, dil, fit_ratio_curves(points))
+
+
+def q_test_rejection_refit_job(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.q_test_rejection_refit(_paired(spark, folder))
