@@ -287,3 +287,102 @@ INTENSITY_CALIBRATION_SQL = ("WITH " + ",".join([_CURRENT, _SHEET, _PRECURSOR])
 
 BASIC_CALIBRATION_SQL = ("WITH " + ",".join([_CURRENT, _SHEET, _PRECURSOR, _POOLED]) + ","
                          + _intensity_tail("prec2"))
+
+
+# --- reports over the input tables -------------------------------------------------
+
+REPORT_SQL = {
+    "dedupe_transition_loads": """
+SELECT l.experiment_id, l.rows_loaded, l.lines, d.distinct_rows,
+       l.rows_loaded - d.distinct_rows AS exact_copies, d.distinct_rows - l.lines AS reexports,
+       l.max_reexport_delay_s
+FROM (SELECT experiment_id, CAST(sum(n) AS BIGINT) AS rows_loaded, count(*) AS lines,
+             CAST(coalesce(max((epoch_us(last_) - epoch_us(first_)) // 1000000), 0) AS BIGINT)
+               AS max_reexport_delay_s
+      FROM (SELECT experiment_id, row_pos, count(*) AS n, min(loaded_at) AS first_,
+                   max(loaded_at) AS last_
+            FROM transitions GROUP BY experiment_id, row_pos)
+      GROUP BY experiment_id) l
+JOIN (SELECT experiment_id, count(*) AS distinct_rows
+      FROM (SELECT DISTINCT * FROM transitions) GROUP BY experiment_id) d
+  ON l.experiment_id = d.experiment_id
+""",
+    "missing_area_summary": "WITH " + _CURRENT.replace(
+        "CASE WHEN isnan(area) THEN NULL ELSE area END AS area", "area") + """
+SELECT experiment_id, fragment_ion, count(*) AS n_rows,
+       CAST(sum(CASE WHEN area IS NULL THEN 1 ELSE 0 END) AS BIGINT) AS null_area,
+       CAST(sum(CASE WHEN isnan(area) THEN 1 ELSE 0 END) AS BIGINT) AS nan_area,
+       CAST(sum(CASE WHEN area = 0 THEN 1 ELSE 0 END) AS BIGINT) AS zero_area,
+       count(*) - CAST(sum(CASE WHEN area IS NULL THEN 1 ELSE 0 END) AS BIGINT)
+         - CAST(sum(CASE WHEN isnan(area) THEN 1 ELSE 0 END) AS BIGINT)
+         - CAST(sum(CASE WHEN area = 0 THEN 1 ELSE 0 END) AS BIGINT) AS ok_area
+FROM cur GROUP BY experiment_id, fragment_ion
+""",
+    "detect_conditions": """
+SELECT t.experiment_id, min(t.replicate) AS first_replicate,
+       coalesce(min(t.replicate) LIKE '%cyto%' OR min(t.replicate) LIKE '%SDC\\_Sup%' ESCAPE '\\'
+                OR min(t.replicate) LIKE '%W\\_%' ESCAPE '\\'
+                OR min(t.replicate) LIKE '%WW\\_%' ESCAPE '\\', false) AS has_conditions
+FROM transitions t
+JOIN (SELECT experiment_id, min(row_pos) AS p FROM transitions GROUP BY experiment_id) m
+  ON t.experiment_id = m.experiment_id AND t.row_pos = m.p
+GROUP BY t.experiment_id
+""",
+    "detect_isotope_pairs": "WITH " + _CURRENT + """
+SELECT experiment_id, bool_or(peptide IS NOT NULL AND replicate IS NOT NULL
+                              AND fragment_ion IS NOT NULL AND n_mz > 1) AS has_pairs
+FROM (SELECT experiment_id, peptide, replicate, fragment_ion,
+             count(DISTINCT precursor_mz) AS n_mz
+      FROM cur GROUP BY experiment_id, peptide, replicate, fragment_ion)
+GROUP BY experiment_id
+""",
+    "pair_size_histogram": "WITH " + _CURRENT + "," + _RATIOS + """
+SELECT experiment_id, pair_size, count(*) AS groups
+FROM (SELECT experiment_id, count(area) AS pair_size FROM pr
+      GROUP BY experiment_id, peptide, replicate_norm, product_charge, fragment_ion)
+GROUP BY experiment_id, pair_size
+""",
+    "isotope_area_ratios": "WITH " + _CURRENT + "," + _RATIOS + """
+SELECT experiment_id, peptide, replicate_norm, product_charge, fragment_ion, area_min, area_max,
+       area_ratio FROM ratios
+""",
+    "unpivot_dilutions": "WITH " + _SHEET + """
+SELECT experiment_id, sheet_row, peptides, dilution, heavy_conc, peptide_dilution_name FROM dil
+""",
+    "unpivot_timepoints": "WITH " + _SHEET + """
+SELECT experiment_id, sheet_row, peptides, timepoint, day, concentration_ng_mL FROM tp
+""",
+    "late_load_report": """
+SELECT experiment_id, replicate, count(*) AS n_rows, min(acquired_at) AS acquired_at,
+       min(loaded_at) AS first_loaded_at, max(loaded_at) AS last_loaded_at,
+       (epoch_us(min(loaded_at)) - epoch_us(min(acquired_at))) / 3600000000.0 AS delay_hours,
+       (epoch_us(min(loaded_at)) - epoch_us(min(acquired_at))) / 3600000000.0 > 24 AS late
+FROM transitions WHERE replicate IS NOT NULL GROUP BY experiment_id, replicate
+""",
+    "sheet_header_audit": r"""
+WITH pcol AS (
+  SELECT experiment_id, min(sheet_col) AS pc FROM sheet_cells
+  WHERE lower(trim(header)) = 'peptides' GROUP BY experiment_id
+),
+cols AS (
+  SELECT experiment_id, sheet_col, arg_min(header, sheet_row) AS header, count(*) AS n_cells,
+         CAST(sum(CASE WHEN value IS NULL OR upper(trim(value)) IN ('', '#N/A', 'N/A', 'NA', 'NAN', 'NULL')
+                       THEN 1 ELSE 0 END) AS BIGINT) AS missing,
+         CAST(sum(CASE WHEN value IS NULL OR upper(trim(value)) IN ('', '#N/A', 'N/A', 'NA', 'NAN', 'NULL')
+                       THEN 0
+                       WHEN regexp_matches(trim(value), '^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$')
+                       THEN 0 ELSE 1 END) AS BIGINT) AS non_numeric
+  FROM sheet_cells GROUP BY experiment_id, sheet_col
+)
+SELECT c.experiment_id, c.sheet_col, c.header,
+       CASE WHEN c.sheet_col = p.pc THEN 'peptide'
+            WHEN regexp_matches(regexp_replace(regexp_replace(c.header, '^\s+|\s+$', '', 'g'), '\s+', ' ', 'g'),
+                                '^[Dd][0-9]+\s*\([Nn][Gg]/[Mm][Ll]\)$') THEN 'dilution'
+            WHEN regexp_matches(trim(c.header), 'D[0-9]+') THEN 'day'
+            ELSE 'ignored' END AS role,
+       c.n_cells, c.missing, c.non_numeric
+FROM cols c LEFT JOIN pcol p ON c.experiment_id = p.experiment_id
+""",
+    "approx_distinct_peptides": None,
+}
+REPORT_SQL = {k: v for k, v in REPORT_SQL.items() if v is not None}
