@@ -54,9 +54,11 @@ def line_fit_columns(slope_name: str, prefix: str = "_f") -> list[Column]:
     intercept = (F.when(~enough, F.lit(None).cast("double"))
                  .when(flat_y | flat_x, avgy)
                  .otherwise(avgy - (sxy / sxx) * avgx))
+    # Two points with distinct x lie on their own line: R² is exactly 1.
     r2 = (F.when(~enough, F.lit(None).cast("double"))
           .when(flat_y, F.lit(1.0))
           .when(flat_x, F.lit(0.0))
+          .when(n == 2, F.lit(1.0))
           .otherwise(F.lit(1.0) - (syy - sxy * sxy / sxx) / syy))
     return [n.alias("n_points"), slope.alias(slope_name), intercept.alias("intercept"), r2.alias("r2")]
 

@@ -55,5 +55,6 @@ def join_intensity_concentrations(cells: DataFrame, timepoints: DataFrame) -> Da
     numeric day (``D01`` and ``D1`` both meet day 1); cells without one drop."""
     sheet = timepoints.select("experiment_id", F.col("peptides").alias("peptide"), "day",
                               "concentration_ng_mL")
-    return (cells.join(sheet, ["experiment_id", "peptide", "day"])
-            .where(F.col("concentration_ng_mL").isNotNull()))
+    joined = (cells.join(sheet, ["experiment_id", "peptide", "day"])
+              .where(F.col("concentration_ng_mL").isNotNull()))
+    return joined.select(*cells.columns, "concentration_ng_mL")

@@ -386,3 +386,193 @@ FROM cols c LEFT JOIN pcol p ON c.experiment_id = p.experiment_id
     "approx_distinct_peptides": None,
 }
 REPORT_SQL = {k: v for k, v in REPORT_SQL.items() if v is not None}
+
+
+# --- building blocks and reports ---------------------------------------------------------
+
+_UNGATED_POINTS = _PAIRED_POINTS.replace(
+    "FROM ratios r WHERE r.experiment_id IN (SELECT experiment_id FROM paired_exp)", "FROM ratios r")
+
+_NORM = ("CASE WHEN length(split_part(replicate, '_', 1)) = 1 THEN 'D' || replicate "
+         "ELSE replicate END")
+_CHARGED = ("CASE WHEN product_charge IS NULL THEN fragment_ion "
+            "ELSE fragment_ion || '_' || CAST(product_charge AS VARCHAR) || '+' END")
+_PLOT_CAT = ("CASE WHEN product_charge IS NULL THEN peptide || '_' || fragment_ion "
+             "ELSE peptide || '_' || fragment_ion || '_' || CAST(product_charge AS VARCHAR) || '+_' "
+             "|| CAST(product_charge AS VARCHAR) || '+' END")
+
+_QC_GATED = "WITH " + ",".join([_CURRENT, _PAIRED_EXPERIMENTS, _SHEET, _RATIOS, _PAIRED_POINTS,
+                                 _RATIO_QC])
+_FITS_UNGATED = "WITH " + ",".join([_CURRENT, _SHEET, _RATIOS, _UNGATED_POINTS])
+_INTENSITY = "WITH " + ",".join([_CURRENT, _SHEET, _PRECURSOR]) + "," + _intensity_tail("prec").split(
+    "\nSELECT f.experiment_id")[0]
+
+REPORT_SQL.update({
+    "normalize_replicates": f"""
+SELECT DISTINCT experiment_id, replicate, {_NORM} AS replicate_norm
+FROM transitions WHERE replicate IS NOT NULL
+""",
+    "annotate_conditions": """
+SELECT DISTINCT experiment_id, replicate,
+       TRY_CAST(nullif(regexp_extract(replicate, 'D([0-9]+)', 1), '') AS INTEGER) AS day,
+       nullif(regexp_extract(replicate, '(cyto|SDC_Sup)', 1), '') AS condition,
+       nullif(regexp_extract(replicate, '_(W{1,2})_', 1), '') AS wash_type
+FROM transitions WHERE replicate IS NOT NULL
+""",
+    "annotate_dilution_runs": f"""
+WITH r AS (SELECT DISTINCT experiment_id, peptide, replicate, {_NORM} AS replicate_norm
+           FROM transitions WHERE peptide IS NOT NULL AND replicate IS NOT NULL),
+t AS (SELECT *, string_split(replicate_norm, '_') AS toks FROM r)
+SELECT experiment_id, peptide, replicate, replicate_norm,
+       CASE WHEN starts_with(toks[1], 'col') THEN 'D0' ELSE toks[1] END AS dilution,
+       peptide || '_' || CASE WHEN starts_with(toks[1], 'col') THEN 'D0' ELSE toks[1] END
+         AS peptide_dilution_name,
+       toks[-1] AS order_comp,
+       array_to_string(list_slice(toks, 1, len(toks) - 1), '_') AS rep_partial,
+       array_to_string(list_concat([peptide], list_slice(toks, 2, 3)), '_') AS fit_param_grp
+FROM t
+""",
+    "label_curves": f"""
+WITH f AS (SELECT DISTINCT experiment_id, peptide, fragment_ion, product_charge FROM transitions
+           WHERE peptide IS NOT NULL AND fragment_ion IS NOT NULL)
+SELECT experiment_id, peptide, fragment_ion, product_charge, {_CHARGED} AS fragment_ion_charged,
+       {_PLOT_CAT} AS plot_cat,
+       array_to_string(list_slice(string_split({_PLOT_CAT}, '_'), 1,
+                                  len(string_split({_PLOT_CAT}, '_')) - 1), '_') AS plot_cat_grp,
+       {_CHARGED} AS single_label
+FROM f
+""",
+    "filter_precursor_ions": "WITH " + _CURRENT + """
+SELECT experiment_id, row_pos, peptide, protein, replicate, product_charge, area
+FROM cur WHERE fragment_ion = 'precursor'
+""",
+    "filter_complete_pairs": "WITH " + _CURRENT + "," + _RATIOS + """
+SELECT experiment_id, row_pos, peptide, replicate_norm, product_charge, fragment_ion,
+       precursor_mz, area
+FROM ranked WHERE n_areas = 2
+""",
+    "incomplete_isotope_pairs": "WITH " + _CURRENT + "," + _PAIRED_EXPERIMENTS + "," + _RATIOS + """
+SELECT experiment_id, peptide, replicate_norm, product_charge, fragment_ion, count(*) AS n_rows,
+       count(area) AS n_areas, count(DISTINCT precursor_mz) AS n_mz
+FROM pr WHERE experiment_id IN (SELECT experiment_id FROM paired_exp)
+GROUP BY experiment_id, peptide, replicate_norm, product_charge, fragment_ion
+HAVING count(area) <> 2
+""",
+    "aggregate_intensities": _INTENSITY + """
+SELECT experiment_id, peptide, protein, day, condition, wash_type, fragment_ion_charged,
+       area_mean, area_std, area_count, area_sum
+FROM cells
+""",
+    "join_intensity_concentrations": _INTENSITY + """
+SELECT experiment_id, peptide, protein, day, condition, wash_type, fragment_ion_charged,
+       area_mean, area_std, area_count, area_sum, concentration_ng_mL
+FROM ipts
+""",
+    "fit_intensity_curves": _INTENSITY + """
+SELECT experiment_id, peptide, regression_category, n_points, slope, intercept, r2 FROM ifit
+""",
+    "intensity_fit_qc": _INTENSITY + """
+SELECT experiment_id, peptide, regression_category, mean_r2, std_r2, cv_r2, mean_slope, std_slope,
+       cv_slope, mean_intercept, std_intercept, cv_intercept
+FROM iqc
+""",
+    "join_ratio_concentrations": _FITS_UNGATED + """
+SELECT experiment_id, peptide, replicate AS replicate_norm, product_charge,
+       fragment_raw AS fragment_ion, area_ratio, area_min, area_max, dilution, heavy_conc, peptides
+FROM pts
+""",
+    "fit_ratio_curves": _FITS_UNGATED + """
+SELECT experiment_id, peptide, plot_cat, n_points, gradient, intercept, r2 FROM rfit
+""",
+    "ratio_fit_qc": _QC_GATED + """
+SELECT * FROM qwide
+""",
+    "dixon_q": _QC_GATED + """
+SELECT g.experiment_id, g.peptide, g.fit_param_grp, coalesce(t.n_values, 0) AS n_values,
+       coalesce(t.q_right, 0.0) AS q_right, coalesce(t.q_left, 0.0) AS q_left
+FROM (SELECT DISTINCT experiment_id, peptide, fit_param_grp FROM fitted) g
+LEFT JOIN qtest t ON g.experiment_id = t.experiment_id AND g.peptide = t.peptide
+     AND g.fit_param_grp = t.fit_param_grp AND t.param = 'grad'
+""",
+    "back_calculated_concentrations": _QC_GATED + """
+SELECT experiment_id, peptide, replicate, plot_cat, dilution, area_ratio, heavy_conc,
+       gradient * area_ratio + intercept AS predicted_conc,
+       CASE WHEN heavy_conc <> 0 THEN (gradient * area_ratio + intercept - heavy_conc) / heavy_conc END
+         AS rel_error
+FROM fitted WHERE gradient IS NOT NULL
+""",
+    "replicate_cv_by_level": _QC_GATED + """
+SELECT experiment_id, peptide, plot_cat, dilution, min(heavy_conc) AS heavy_conc, count(*) AS n,
+       avg(area_ratio) AS mean_ratio, stddev_samp(area_ratio) AS sd_ratio,
+       CASE WHEN avg(area_ratio) <> 0 THEN stddev_samp(area_ratio) / avg(area_ratio) END AS cv_ratio
+FROM fitted GROUP BY experiment_id, peptide, plot_cat, dilution
+""",
+    "peptide_best_fragment": _FITS_UNGATED + """
+SELECT experiment_id, peptide, plot_cat, r2, gradient, intercept, n_points, n_curves FROM (
+  SELECT *, row_number() OVER (PARTITION BY experiment_id, peptide
+                               ORDER BY r2 DESC, n_points DESC, plot_cat) AS rk,
+         count(*) OVER (PARTITION BY experiment_id, peptide) AS n_curves
+  FROM rfit WHERE r2 IS NOT NULL)
+WHERE rk = 1
+""",
+    "profile_dataset": "WITH " + _CURRENT + """,
+sizes AS (SELECT experiment_id, count(*) AS n_rows, count(DISTINCT peptide) AS n_peptides,
+                 count(DISTINCT replicate) AS n_replicates FROM cur GROUP BY experiment_id),
+pairs AS (SELECT experiment_id, bool_or(n_mz > 1) AS has_pairs FROM (
+            SELECT experiment_id, peptide, replicate, fragment_ion,
+                   count(DISTINCT precursor_mz) AS n_mz FROM cur
+            WHERE peptide IS NOT NULL AND replicate IS NOT NULL AND fragment_ion IS NOT NULL
+            GROUP BY ALL) GROUP BY experiment_id),
+firsts AS (SELECT t.experiment_id, min(t.replicate) AS r FROM cur t
+           JOIN (SELECT experiment_id, min(row_pos) AS p FROM cur GROUP BY experiment_id) m
+             ON t.experiment_id = m.experiment_id AND t.row_pos = m.p GROUP BY t.experiment_id),
+heads AS (SELECT experiment_id, count(DISTINCT header) AS n FROM sheet_cells
+          WHERE starts_with(header, 'D') GROUP BY experiment_id)
+SELECT s.experiment_id, s.n_rows, s.n_peptides, s.n_replicates,
+       coalesce(h.n, 0) AS n_dilution_headers, coalesce(p.has_pairs, false) AS has_pairs,
+       coalesce(contains(f.r, 'cyto') OR contains(f.r, 'SDC_Sup') OR contains(f.r, 'W_'), false)
+         AS has_conditions,
+       CASE WHEN coalesce(p.has_pairs, false) THEN 'paired_ratio'
+            WHEN coalesce(contains(f.r, 'cyto') OR contains(f.r, 'SDC_Sup') OR contains(f.r, 'W_'), false)
+              THEN 'single_intensity' ELSE 'single_basic' END AS mode
+FROM sizes s LEFT JOIN pairs p ON s.experiment_id = p.experiment_id
+LEFT JOIN firsts f ON s.experiment_id = f.experiment_id
+LEFT JOIN heads h ON s.experiment_id = h.experiment_id
+""",
+    "lab_monthly_throughput": "WITH " + _CURRENT + """,
+e AS (SELECT experiment_id, lab, CAST(date_trunc('month', submitted_at) AS DATE) AS month FROM experiments),
+base AS (SELECT lab, month, count(*) AS experiments FROM e GROUP BY lab, month),
+c AS (SELECT e.lab, e.month, count(*) AS lines, count(DISTINCT cur.peptide) AS peptides,
+             count(DISTINCT CASE WHEN cur.replicate IS NOT NULL
+                                 THEN CAST(cur.experiment_id AS VARCHAR) || '|' || cur.replicate END) AS runs
+      FROM cur JOIN e ON cur.experiment_id = e.experiment_id GROUP BY e.lab, e.month)
+SELECT b.lab, b.month, b.experiments, coalesce(c.lines, 0) AS lines,
+       coalesce(c.peptides, 0) AS peptides, coalesce(c.runs, 0) AS runs
+FROM base b LEFT JOIN c ON b.lab IS NOT DISTINCT FROM c.lab AND b.month = c.month
+""",
+    "spike_in_standard_trend": "WITH " + _CURRENT + """,
+std AS (SELECT peptide FROM (SELECT peptide, count(DISTINCT experiment_id) AS n FROM transitions
+        WHERE peptide IS NOT NULL GROUP BY peptide) ORDER BY n DESC, peptide LIMIT 1),
+rows_ AS (SELECT * FROM cur WHERE peptide = (SELECT peptide FROM std)),
+low AS (SELECT experiment_id, min(precursor_mz) AS lo FROM rows_ GROUP BY experiment_id)
+SELECT r.experiment_id, r.replicate, min(r.acquired_at) AS acquired_at, count(*) AS n_rows,
+       count(CASE WHEN isfinite(r.area) THEN 1 END) AS n_areas,
+       coalesce(sum(CASE WHEN isfinite(r.area) THEN r.area END), 0.0) AS total_area,
+       coalesce(sum(CASE WHEN isfinite(r.area) AND r.precursor_mz = l.lo THEN r.area END), 0.0)
+         AS light_area
+FROM rows_ r JOIN low l ON r.experiment_id = l.experiment_id
+WHERE r.replicate IS NOT NULL GROUP BY r.experiment_id, r.replicate
+""",
+    "duplicate_sheet_rows": _SHEET.join(["WITH ", ""]) + """,
+dup AS (SELECT experiment_id, peptides, count(*) AS n_rows FROM peps WHERE peptides IS NOT NULL
+        GROUP BY experiment_id, peptides HAVING count(*) >= 2),
+vals AS (SELECT p.experiment_id, p.peptides, o.sheet_col,
+                count(DISTINCT coalesce('v' || o.value, 'null')) AS variants
+         FROM peps p JOIN other_cells o ON p.experiment_id = o.experiment_id AND p.sheet_row = o.sheet_row
+         WHERE p.peptides IS NOT NULL GROUP BY p.experiment_id, p.peptides, o.sheet_col)
+SELECT d.experiment_id, d.peptides AS peptide, d.n_rows,
+       coalesce(max(v.variants) <= 1, true) AS identical
+FROM dup d LEFT JOIN vals v ON d.experiment_id = v.experiment_id AND d.peptides = v.peptides
+GROUP BY d.experiment_id, d.peptides, d.n_rows
+""",
+})

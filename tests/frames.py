@@ -2,14 +2,18 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import math
 
 import pandas as pd
 
 
 def _norm(v):
-    if v is None:
+    if v is None or v is pd.NA or v is pd.NaT:
         return None
+    if isinstance(v, (dt.date, pd.Timestamp)):
+        ts = pd.Timestamp(v)
+        return (ts.tz_convert(None) if ts.tzinfo else ts).isoformat()
     if isinstance(v, float):
         if math.isnan(v):
             return None
@@ -19,8 +23,6 @@ def _norm(v):
             return _norm(v.item())
         except (ValueError, AttributeError):
             return v
-    if isinstance(v, pd.Timestamp):
-        return v.tz_localize(None) if v.tzinfo else v
     return v
 
 
