@@ -576,3 +576,208 @@ FROM dup d LEFT JOIN vals v ON d.experiment_id = v.experiment_id AND d.peptides
 GROUP BY d.experiment_id, d.peptides, d.n_rows
 """,
 })
+
+REPORT_SQL.update({
+    "calibration_residuals": "SELECT experiment_id, peptide, regression_category, day, wash_type, "
+    "concentration_ng_mL, area_mean, slope * concentration_ng_mL + intercept AS fitted_area, "
+    "area_mean - (slope * concentration_ng_mL + intercept) AS residual, "
+    "CASE WHEN slope <> 0 THEN (area_mean - intercept) / slope END AS back_conc "
+    "FROM (" + INTENSITY_CALIBRATION_SQL + ") WHERE slope IS NOT NULL",
+    "protein_curve_summary": "SELECT experiment_id, protein, count(DISTINCT peptide) AS n_peptides, "
+    "count(*) AS n_curves, count(r2) AS n_fitted, avg(r2) AS mean_r2, min(r2) AS min_r2 FROM ("
+    "SELECT DISTINCT experiment_id, protein, peptide, regression_category, r2 FROM ("
+    + INTENSITY_CALIBRATION_SQL + ")) GROUP BY experiment_id, protein",
+    "experiment_inventory": "WITH " + _CURRENT + """,
+sizes AS (SELECT experiment_id, count(*) AS n_rows, count(DISTINCT replicate) AS n_replicates,
+                 count(DISTINCT peptide) AS n_peptides, min(acquired_at) AS first_acquired_at,
+                 max(acquired_at) AS last_acquired_at, max(loaded_at) AS last_loaded_at
+          FROM cur GROUP BY experiment_id),
+pairs AS (SELECT experiment_id, bool_or(n_mz > 1) AS has_pairs FROM (
+            SELECT experiment_id, peptide, replicate, fragment_ion,
+                   count(DISTINCT precursor_mz) AS n_mz FROM cur
+            WHERE peptide IS NOT NULL AND replicate IS NOT NULL AND fragment_ion IS NOT NULL
+            GROUP BY ALL) GROUP BY experiment_id),
+firsts AS (SELECT t.experiment_id, min(t.replicate) AS r FROM cur t
+           JOIN (SELECT experiment_id, min(row_pos) AS p FROM cur GROUP BY experiment_id) m
+             ON t.experiment_id = m.experiment_id AND t.row_pos = m.p GROUP BY t.experiment_id)
+SELECT e.experiment_id, e.lab, e.submitted_at, coalesce(s.n_rows, 0) AS n_rows,
+       coalesce(s.n_replicates, 0) AS n_replicates, coalesce(s.n_peptides, 0) AS n_peptides,
+       s.first_acquired_at, s.last_acquired_at, s.last_loaded_at,
+       e.experiment_id IN (SELECT experiment_id FROM sheet_cells) AS has_sheet,
+       CASE WHEN coalesce(p.has_pairs, false) THEN 'paired_ratio'
+            WHEN coalesce(contains(f.r, 'cyto') OR contains(f.r, 'SDC_Sup') OR contains(f.r, 'W_'), false)
+              THEN 'single_intensity' ELSE 'single_basic' END AS mode
+FROM experiments e LEFT JOIN sizes s ON e.experiment_id = s.experiment_id
+LEFT JOIN pairs p ON e.experiment_id = p.experiment_id
+LEFT JOIN firsts f ON e.experiment_id = f.experiment_id
+""",
+    "replicate_name_audit": "WITH " + _CURRENT + f""",
+r AS (SELECT experiment_id, replicate, count(*) AS n_rows FROM cur WHERE replicate IS NOT NULL
+      GROUP BY experiment_id, replicate),
+n AS (SELECT *, {_NORM} AS norm,
+             TRY_CAST(nullif(regexp_extract(replicate, 'D([0-9]+)', 1), '') AS INTEGER) AS day,
+             nullif(regexp_extract(replicate, '(cyto|SDC_Sup)', 1), '') AS condition,
+             nullif(regexp_extract(replicate, '_(W{{1,2}})_', 1), '') AS wash_type FROM r)
+SELECT experiment_id, replicate, n_rows, replicate <> trim(replicate) AS outer_space,
+       norm <> replicate AS prefixed,
+       regexp_matches(split_part(norm, '_', 1), '^D0[0-9]+$') AS zero_padded,
+       CASE WHEN starts_with(split_part(norm, '_', 1), 'col') THEN 'D0' ELSE split_part(norm, '_', 1) END
+         AS dilution,
+       day, condition, wash_type,
+       day IS NULL AND condition IS NULL AND wash_type IS NULL AS no_tokens
+FROM n
+""",
+    "sheet_peptide_mismatch": _SHEET.join(["WITH ", ""]) + """,
+measured AS (SELECT DISTINCT experiment_id, peptide FROM transitions WHERE peptide IS NOT NULL),
+listed AS (SELECT DISTINCT experiment_id, peptides AS peptide FROM peps WHERE peptides IS NOT NULL),
+m_only AS (SELECT * FROM measured m WHERE NOT EXISTS (
+             SELECT 1 FROM listed l WHERE l.experiment_id = m.experiment_id AND l.peptide = m.peptide)),
+s_only AS (SELECT * FROM listed l WHERE NOT EXISTS (
+             SELECT 1 FROM measured m WHERE l.experiment_id = m.experiment_id AND l.peptide = m.peptide))
+SELECT m.experiment_id, m.peptide, 'measured_only' AS side,
+       (SELECT min(l.peptide) FROM listed l WHERE l.experiment_id = m.experiment_id
+          AND lower(trim(l.peptide)) = lower(trim(m.peptide))) AS near_match
+FROM m_only m
+UNION ALL
+SELECT s.experiment_id, s.peptide, 'sheet_only',
+       (SELECT min(m.peptide) FROM measured m WHERE m.experiment_id = s.experiment_id
+          AND lower(trim(m.peptide)) = lower(trim(s.peptide)))
+FROM s_only s
+""",
+    "quantify_unknown_replicates": _FITS_UNGATED + f""",
+runs AS (SELECT r.*, r.peptide || '_' || CASE WHEN starts_with(split_part(r.replicate_norm, '_', 1), 'col')
+                 THEN 'D0' ELSE split_part(r.replicate_norm, '_', 1) END AS pdn
+         FROM ratios r WHERE isfinite(r.area_ratio)),
+unknown AS (SELECT * FROM runs u WHERE NOT EXISTS (
+              SELECT 1 FROM dil d WHERE d.experiment_id = u.experiment_id AND d.peptide_dilution_name = u.pdn))
+SELECT u.experiment_id, u.peptide, u.replicate_norm, f.plot_cat, u.area_ratio,
+       f.gradient * u.area_ratio + f.intercept AS estimated_conc
+FROM unknown u JOIN rfit f ON u.experiment_id = f.experiment_id AND u.peptide = f.peptide
+  AND f.plot_cat = u.peptide || '_' || u.fragment_ion || '_' || CAST(u.product_charge AS VARCHAR) || '+_'
+                   || CAST(u.product_charge AS VARCHAR) || '+'
+WHERE f.gradient IS NOT NULL
+""",
+    "order_results": _QC_GATED + """
+SELECT experiment_id,
+       row_number() OVER (PARTITION BY experiment_id
+                          ORDER BY peptide, replicate, product_charge, fragment_raw) - 1 AS idx,
+       peptide, replicate, product_charge, fragment_ion
+FROM fitted
+""",
+})
+
+_MODES = "SELECT e.experiment_id, coalesce(p.mode, 'single_basic') AS mode FROM experiments e " \
+         "LEFT JOIN (" + REPORT_SQL["profile_dataset"] + ") p ON e.experiment_id = p.experiment_id"
+
+# Rows of the job each experiment is routed to, as (experiment_id, mode, peptide, curve, r2,
+# fragment, qc_group) for the summaries below.
+_CHOSEN = f"""
+modes AS ({_MODES}),
+paired_rows AS (SELECT experiment_id, peptide, plot_cat AS curve, r2, fragment_ion AS fragment,
+                       fit_param_grp AS qc_group FROM ({PAIRED_CALIBRATION_SQL})),
+single_rows AS (SELECT experiment_id, peptide, regression_category AS curve, r2,
+                       fragment_ion_charged AS fragment, regression_category AS qc_group
+                FROM ({INTENSITY_CALIBRATION_SQL})),
+basic_rows AS (SELECT experiment_id, peptide, regression_category AS curve, r2,
+                      fragment_ion_charged AS fragment, regression_category AS qc_group
+               FROM ({BASIC_CALIBRATION_SQL})),
+chosen AS (
+  SELECT m.mode, r.* FROM paired_rows r JOIN modes m ON r.experiment_id = m.experiment_id
+    AND m.mode = 'paired_ratio'
+  UNION ALL SELECT m.mode, r.* FROM single_rows r JOIN modes m ON r.experiment_id = m.experiment_id
+    AND m.mode = 'single_intensity'
+  UNION ALL SELECT m.mode, r.* FROM basic_rows r JOIN modes m ON r.experiment_id = m.experiment_id
+    AND m.mode = 'single_basic'
+)"""
+
+REPORT_SQL.update({
+    "calibrate_auto": "WITH " + _CHOSEN + """
+SELECT m.experiment_id, m.mode, count(c.experiment_id) AS result_rows
+FROM modes m LEFT JOIN chosen c ON m.experiment_id = c.experiment_id
+GROUP BY m.experiment_id, m.mode
+""",
+    "summarize_results": "WITH " + _CHOSEN + """
+SELECT experiment_id, mode, count(*) AS n_rows, count(DISTINCT peptide) AS n_peptides,
+       count(DISTINCT fragment) AS n_fragments, count(DISTINCT peptide || '|' || curve) AS n_curves,
+       count(DISTINCT CASE WHEN r2 IS NOT NULL THEN peptide || '|' || curve END) AS n_fitted_curves,
+       count(DISTINCT peptide || '|' || qc_group) AS n_qc_groups
+FROM chosen GROUP BY experiment_id, mode
+""",
+    "worst_curves_top_k": "WITH " + _CHOSEN + """,
+curves AS (SELECT DISTINCT experiment_id, mode, peptide, curve, r2 FROM chosen WHERE r2 IS NOT NULL)
+SELECT experiment_id, CAST(rk AS INTEGER) AS rank, mode, peptide, curve, r2 FROM (
+  SELECT *, row_number() OVER (PARTITION BY experiment_id ORDER BY r2, peptide, curve) AS rk
+  FROM curves) WHERE rk <= 10
+""",
+    "drop_invalid_points": "WITH " + ",".join([_CURRENT, _SHEET, _RATIOS, _PRECURSOR]) + ","
+    + _intensity_tail("prec").split("\nipts AS")[0].rstrip().rstrip(",") + """,
+pm AS (
+  SELECT r.experiment_id,
+         CASE WHEN d.experiment_id IS NULL THEN 'no_conc'
+              WHEN r.area_ratio IS NULL OR isnan(r.area_ratio) OR r.area_min IS NULL OR r.area_max IS NULL
+                   OR d.peptides IS NULL OR d.heavy_conc IS NULL OR isnan(d.heavy_conc) THEN 'null_value'
+              WHEN abs(r.area_ratio) = CAST('Infinity' AS DOUBLE) THEN 'infinite'
+              ELSE 'kept' END AS fate
+  FROM ratios r LEFT JOIN dil d ON r.experiment_id = d.experiment_id
+   AND r.peptide || '_' || CASE WHEN starts_with(split_part(r.replicate_norm, '_', 1), 'col') THEN 'D0'
+                                ELSE split_part(r.replicate_norm, '_', 1) END = d.peptide_dilution_name
+),
+sm AS (
+  SELECT c.experiment_id, CASE WHEN t.concentration_ng_mL IS NULL THEN 'no_conc' ELSE 'kept' END AS fate
+  FROM cells c LEFT JOIN tp t ON c.experiment_id = t.experiment_id AND c.peptide = t.peptides
+   AND c.day = t.day
+),
+fates AS (SELECT experiment_id, 'paired_ratio' AS mode, fate FROM pm
+          UNION ALL SELECT experiment_id, 'single_intensity', fate FROM sm),
+grid AS (SELECT e.experiment_id, m.mode FROM experiments e,
+         (VALUES ('paired_ratio'), ('single_intensity')) AS m(mode))
+SELECT g.experiment_id, g.mode, count(f.fate) AS candidates,
+       count(CASE WHEN f.fate = 'no_conc' THEN 1 END) AS no_conc,
+       count(CASE WHEN f.fate = 'null_value' THEN 1 END) AS null_value,
+       count(CASE WHEN f.fate = 'infinite' THEN 1 END) AS infinite,
+       count(CASE WHEN f.fate = 'kept' THEN 1 END) AS kept
+FROM grid g LEFT JOIN fates f ON g.experiment_id = f.experiment_id AND g.mode = f.mode
+GROUP BY g.experiment_id, g.mode
+""",
+})
+
+REPORT_SQL.update({
+    "write_calibration_csv": "SELECT experiment_id, mode, result_rows AS rows_written FROM ("
+    + REPORT_SQL["calibrate_auto"] + ") WHERE result_rows > 0",
+    "ingest_transitions": """
+SELECT experiment_id, row_pos, peptide, protein, replicate, precursor_mz, precursor_charge, product_mz,
+       product_charge, fragment_ion, CASE WHEN isnan(area) THEN NULL ELSE area END AS area,
+       acquired_at, loaded_at
+FROM (SELECT *, row_number() OVER (PARTITION BY experiment_id, row_pos ORDER BY loaded_at DESC) AS rn_
+      FROM transitions
+      WHERE experiment_id IN (SELECT experiment_id FROM experiments)
+        AND peptide IS NOT NULL AND replicate IS NOT NULL AND fragment_ion IS NOT NULL)
+WHERE rn_ = 1
+""",
+    "ingest_concentration_sheets": _SHEET.join(["WITH ", ""]) + """
+SELECT o.experiment_id, o.sheet_row, o.sheet_col, o.header, p.peptides,
+       CASE WHEN o.dil_digits <> '' THEN 'D' || o.dil_digits END AS dilution,
+       CASE WHEN o.day_digits <> '' THEN CAST(o.day_digits AS INTEGER) END AS day,
+       o.conc AS concentration
+FROM other_cells o LEFT JOIN peps p ON o.experiment_id = p.experiment_id AND o.sheet_row = p.sheet_row
+WHERE o.dil_digits <> '' OR o.day_digits <> ''
+""",
+    "multi_protein_peptides": "WITH " + _CURRENT + """
+SELECT experiment_id, peptide, list_sort(list(DISTINCT protein) FILTER (WHERE protein IS NOT NULL))
+         AS proteins,
+       count(*) AS n_rows, count(*) - count(protein) AS null_protein_rows
+FROM cur WHERE peptide IS NOT NULL GROUP BY experiment_id, peptide
+HAVING count(DISTINCT protein) >= 2
+""",
+    "cross_experiment_slope_drift": _FITS_UNGATED + """,
+c AS (SELECT f.peptide, f.plot_cat, f.experiment_id, f.gradient, e.submitted_at
+      FROM rfit f LEFT JOIN experiments e ON f.experiment_id = e.experiment_id
+      WHERE isfinite(f.gradient))
+SELECT peptide, plot_cat, count(DISTINCT experiment_id) AS n_experiments,
+       avg(gradient) AS mean_gradient, stddev_samp(gradient) AS sd_gradient,
+       CASE WHEN avg(gradient) <> 0 THEN stddev_samp(gradient) / avg(gradient) END AS cv_gradient,
+       arg_min(gradient, (submitted_at, experiment_id)) AS first_gradient,
+       arg_max(gradient, (submitted_at, -experiment_id)) AS last_gradient
+FROM c GROUP BY peptide, plot_cat HAVING count(DISTINCT experiment_id) >= 2
+""",
+})
