@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import math
 
+import numpy as np
 import pandas as pd
 
 
@@ -18,8 +19,10 @@ def _norm(v):
         if math.isnan(v):
             return None
         return v
-    if isinstance(v, (list, tuple)) or (hasattr(v, "tolist") and not hasattr(v, "item")):
-        return tuple(_norm(x) for x in (v.tolist() if hasattr(v, "tolist") else v))
+    if isinstance(v, np.ndarray):
+        v = v.tolist()
+    if isinstance(v, (list, tuple)):
+        return tuple(_norm(x) for x in v)
     if hasattr(v, "item") and not isinstance(v, (str, bytes)):
         try:
             return _norm(v.item())
@@ -53,6 +56,9 @@ def rows_of(df: pd.DataFrame, columns: list[str]) -> list[tuple]:
 def close(a, b, rtol=1e-6, atol=1e-9) -> bool:
     if a is None or b is None:
         return a is None and b is None
+    if isinstance(a, tuple) or isinstance(b, tuple):
+        return (isinstance(a, tuple) and isinstance(b, tuple) and len(a) == len(b)
+                and all(close(x, y, rtol, atol) for x, y in zip(a, b)))
     if isinstance(a, float) or isinstance(b, float):
         a, b = float(a), float(b)
         if math.isinf(a) or math.isinf(b):
