@@ -104,20 +104,31 @@ def order_results(paired: DataFrame) -> DataFrame:
 def indexed_results(paired: DataFrame) -> DataFrame:
     """Result rows with a 0-based ``idx`` in file order, per experiment.
 
-    The index is computed in two distributed steps instead of one window over a
-    whole experiment: rows are numbered within each (peptide, replicate), and
-    each such block's offset is the running total of the row counts of the
-    blocks before it, taken over the small one-row-per-block table. Even the
-    spike-in standard splits into one block per run.
+    The index is computed in three distributed steps instead of one window over
+    a whole experiment: rows are numbered within each (peptide, replicate)
+    block; a block's offset within its peptide is the running total of the row
+    counts of the peptide's earlier blocks (one row per run); a peptide's offset
+    within the experiment is the running total over a one-row-per-peptide
+    table. No window holds more than one experiment's peptides or one
+    peptide's runs, so even the spike-in standard in the largest experiment
+    splits into small pieces.
     """
     block = ("experiment_id", "peptide", "replicate")
+    peptide_key = ("experiment_id", "peptide")
     in_block = Window.partitionBy(*block).orderBy(F.col("product_charge").asc(),
                                                   F.col("fragment_raw").asc())
     numbered = paired.withColumn("_pos", F.row_number().over(in_block) - 1)
     counts = paired.groupBy(*block).agg(F.count(F.lit(1)).alias("_n"))
-    before = (Window.partitionBy("experiment_id").orderBy("peptide", "replicate")
-              .rowsBetween(Window.unboundedPreceding, -1))
-    offsets = counts.withColumn("_offset", F.coalesce(F.sum("_n").over(before), F.lit(0)))
-    return (numbered.join(offsets.select(*block, "_offset"), list(block))
+    blocks_before = (Window.partitionBy(*peptide_key).orderBy("replicate")
+                     .rowsBetween(Window.unboundedPreceding, -1))
+    block_offsets = counts.withColumn("_boff", F.coalesce(F.sum("_n").over(blocks_before), F.lit(0)))
+    peptides = counts.groupBy(*peptide_key).agg(F.sum("_n").alias("_pn"))
+    peptides_before = (Window.partitionBy("experiment_id").orderBy("peptide")
+                       .rowsBetween(Window.unboundedPreceding, -1))
+    peptide_offsets = peptides.select(
+        *peptide_key, F.coalesce(F.sum("_pn").over(peptides_before), F.lit(0)).alias("_poff"))
+    offsets = (block_offsets.join(peptide_offsets, list(peptide_key))
+               .select(*block, (F.col("_poff") + F.col("_boff")).alias("_offset")))
+    return (numbered.join(offsets, list(block))
             .withColumn("idx", (F.col("_offset") + F.col("_pos")).cast("bigint"))
             .drop("_pos", "_offset"))
