@@ -19,16 +19,30 @@ RECOMMENDED_CONF = {
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
 }
 
+# Extra settings for local runs only. Inputs on one machine are small, so the
+# cluster defaults (1 MB minimum post-shuffle partition, 4 MB file open cost)
+# would leave a single task per stage; finer splits keep every core busy. On a
+# cluster the defaults stand: there data volume, not these floors, sets the
+# partition count.
+LOCAL_CONF = {
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64KB",
+    "spark.sql.files.openCostInBytes": "262144",
+}
+
 
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
                   app_name: str = "peakline") -> SparkSession:
-    """A session with :data:`RECOMMENDED_CONF`, for local runs and tests."""
+    """A session with :data:`RECOMMENDED_CONF` (and :data:`LOCAL_CONF` on a
+    local master), for local runs and tests."""
     builder = (SparkSession.builder.master(master).appName(app_name)
                .config("spark.ui.enabled", "false")
                .config("spark.ui.showConsoleProgress", "false")
                .config("spark.sql.shuffle.partitions", str(shuffle_partitions)))
     for key, value in RECOMMENDED_CONF.items():
         builder = builder.config(key, value)
+    if master.startswith("local"):
+        for key, value in LOCAL_CONF.items():
+            builder = builder.config(key, value)
     spark = builder.getOrCreate()
     spark.sparkContext.setLogLevel("ERROR")
     return spark
@@ -75,3 +89,17 @@ def stage_table(df: DataFrame, name: str) -> DataFrame:
     path = work_path(spark, name)
     df.write.mode("errorifexists").parquet(path)
     return spark.read.schema(df.schema).parquet(path)
+
+
+def clustered_for_write(df: DataFrame, partition_column: str, *spread: str) -> DataFrame:
+    """Rows range-partitioned on ``partition_column`` (then ``spread``) before a
+    write partitioned by that column.
+
+    Without it every task writes a file for each output partition it holds
+    rows of, which after a hash shuffle is nearly all of them: tasks times
+    experiments files. Range partitioning gives each task a contiguous key
+    range, so the write makes about tasks plus experiments files, and the
+    ``spread`` columns split a very large experiment over several tasks.
+    """
+    parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return df.repartitionByRange(parts, partition_column, *spread)
