@@ -15,7 +15,7 @@ table inputs share one code path.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from peakline.functions.columns import is_missing_token
@@ -40,12 +40,34 @@ def _text_or_null(c: Column) -> Column:
     return F.when(~is_missing_token(c), F.trim(c))
 
 
+def with_file_order(df: DataFrame, name: str) -> DataFrame:
+    """Adds ``name``: the 1-based position of each row in file order, numbered
+    without gaps across file splits.
+
+    ``monotonically_increasing_id`` keeps file order but jumps between splits
+    (the split number sits in its upper 31 bits, the row within the split in
+    the lower 33). Each row's position is its row within the split plus the
+    number of rows in earlier splits, taken from a table of one row per split,
+    whose size is bounded by the number of splits and which is broadcast.
+    """
+    low_bits = (1 << 33) - 1
+    tagged = df.withColumn("_mid", F.monotonically_increasing_id())
+    split = F.shiftrightunsigned(F.col("_mid"), 33)
+    tagged = tagged.withColumn("_split", split).withColumn("_in_split", F.col("_mid").bitwiseAND(low_bits))
+    sizes = tagged.groupBy("_split").agg(F.count(F.lit(1)).alias("_n"))
+    earlier = Window.orderBy("_split").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select("_split", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_offset"))
+    return (tagged.join(F.broadcast(offsets), "_split")
+            .withColumn(name, F.col("_offset") + F.col("_in_split") + 1)
+            .drop("_mid", "_split", "_in_split", "_offset"))
+
+
 def read_transitions_csv(spark: SparkSession, path: str, experiment_id: int = 0) -> DataFrame:
     """Peak-area export as a typed transitions DataFrame.
 
-    ``row_pos`` follows file order (it increases along each file split, and
-    splits are numbered in file order); load and acquisition times are the
-    read time, since an export carries neither.
+    ``row_pos`` is the 1-based line number in file order (see
+    :func:`with_file_order`); load and acquisition times are the read time,
+    since an export carries neither.
     """
     raw = spark.read.csv(path, header=True, escape='"', enforceSchema=False, inferSchema=False)
     by_name = {c.strip().lower(): c for c in raw.columns}
@@ -62,10 +84,10 @@ def read_transitions_csv(spark: SparkSession, path: str, experiment_id: int = 0)
         else:
             cols.append(c.alias(name))
     now = F.current_timestamp()
-    typed = raw.select(*cols)
+    typed = with_file_order(raw.select(*cols), "row_pos")
     return typed.select(
         F.lit(experiment_id).cast("bigint").alias("experiment_id"),
-        (F.monotonically_increasing_id() + 1).alias("row_pos"),
+        F.col("row_pos").cast("bigint").alias("row_pos"),
         "peptide", "protein", "replicate", "precursor_mz", "precursor_charge", "product_mz",
         "product_charge", "fragment_ion", "area",
         now.alias("acquired_at"), now.alias("loaded_at"))
@@ -78,7 +100,7 @@ def read_concentration_sheet_csv(spark: SparkSession, path: str, experiment_id:
     raw = spark.read.csv(path, header=True, escape='"', inferSchema=False)
     headers = raw.columns
     renamed = raw.toDF(*[f"c{i}" for i in range(1, len(headers) + 1)])
-    with_row = renamed.withColumn("sheet_row", (F.monotonically_increasing_id() + 1).cast("int"))
+    with_row = with_file_order(renamed, "sheet_row").withColumn("sheet_row", F.col("sheet_row").cast("int"))
     cells = F.explode(F.array(*[
         F.struct(F.lit(i).alias("sheet_col"), F.lit(h).alias("header"),
                  F.col(f"c{i}").alias("value"))
