@@ -500,6 +500,35 @@ SELECT experiment_id, peptide, replicate, plot_cat, dilution, area_ratio, heavy_
        CASE WHEN heavy_conc <> 0 THEN (gradient * area_ratio + intercept - heavy_conc) / heavy_conc END
          AS rel_error
 FROM fitted WHERE gradient IS NOT NULL
+""",
+    "peptide_lloq": _QC_GATED + """,
+lvl AS (
+  SELECT experiment_id, peptide, plot_cat, dilution, heavy_conc,
+         avg(gradient * area_ratio + intercept) AS mean_pred
+  FROM fitted WHERE gradient IS NOT NULL
+  GROUP BY experiment_id, peptide, plot_cat, dilution, heavy_conc
+),
+judged AS (
+  SELECT *, coalesce(abs(rel_error) <= 0.2, false) AS passes FROM (
+    SELECT *, CASE WHEN heavy_conc > 0 THEN (mean_pred - heavy_conc) / heavy_conc END AS rel_error
+    FROM lvl)
+),
+first_pass AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY experiment_id, peptide, plot_cat
+                                 ORDER BY heavy_conc, dilution) AS rk
+    FROM judged WHERE passes)
+  WHERE rk = 1
+),
+curves AS (
+  SELECT experiment_id, peptide, plot_cat, count(*) AS n_levels,
+         count(*) FILTER (WHERE passes) AS n_passing_levels
+  FROM judged GROUP BY experiment_id, peptide, plot_cat
+)
+SELECT c.experiment_id, c.peptide, c.plot_cat, c.n_levels, c.n_passing_levels,
+       f.heavy_conc AS lloq_conc, f.dilution AS lloq_dilution, f.rel_error AS lloq_rel_error
+FROM curves c LEFT JOIN first_pass f
+  ON c.experiment_id = f.experiment_id AND c.peptide = f.peptide AND c.plot_cat = f.plot_cat
 """,
     "replicate_cv_by_level": _QC_GATED + """
 SELECT experiment_id, peptide, plot_cat, dilution, min(heavy_conc) AS heavy_conc, count(*) AS n,

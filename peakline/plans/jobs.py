@@ -281,6 +281,11 @@ def back_calculated_concentrations_job(spark: SparkSession, folder: str) -> Data
     return reports.back_calculated_concentrations(_paired(spark, folder))
 
 
+def peptide_lloq_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Lowest known concentration each paired curve reads back within 20%."""
+    return reports.peptide_lloq(_paired(spark, folder))
+
+
 def calibration_residuals_job(spark: SparkSession, folder: str) -> DataFrame:
     return reports.calibration_residuals(intensity.calibrate_intensity(_t(spark, folder),
                                                                        _s(spark, folder)))
