@@ -529,6 +529,54 @@ SELECT c.experiment_id, c.peptide, c.plot_cat, c.n_levels, c.n_passing_levels,
        f.heavy_conc AS lloq_conc, f.dilution AS lloq_dilution, f.rel_error AS lloq_rel_error
 FROM curves c LEFT JOIN first_pass f
   ON c.experiment_id = f.experiment_id AND c.peptide = f.peptide AND c.plot_cat = f.plot_cat
+""",
+    "curve_linearity_check": _QC_GATED + """,
+lvl AS (
+  SELECT experiment_id, peptide, plot_cat, dilution, heavy_conc,
+         avg(heavy_conc - (gradient * area_ratio + intercept)) AS mean_resid
+  FROM fitted WHERE gradient IS NOT NULL
+  GROUP BY experiment_id, peptide, plot_cat, dilution, heavy_conc
+),
+signed AS (
+  SELECT *, CASE WHEN NOT isfinite(mean_resid) THEN NULL
+                 WHEN mean_resid > 1e-9 * greatest(1.0, abs(heavy_conc)) THEN 1
+                 WHEN mean_resid < -1e-9 * greatest(1.0, abs(heavy_conc)) THEN -1 END AS sgn
+  FROM lvl
+),
+starts AS (
+  SELECT *, CASE WHEN lag(sgn) OVER (PARTITION BY experiment_id, peptide, plot_cat
+                                     ORDER BY heavy_conc, dilution) = sgn THEN 0 ELSE 1 END AS new_run
+  FROM signed WHERE sgn IS NOT NULL
+),
+runs AS (
+  SELECT experiment_id, peptide, plot_cat, count(*) FILTER (WHERE sgn > 0) AS n_above,
+         count(*) FILTER (WHERE sgn < 0) AS n_below, sum(new_run) AS n_runs
+  FROM starts GROUP BY experiment_id, peptide, plot_cat
+),
+spread AS (
+  SELECT experiment_id, peptide, plot_cat, count(*) AS n_levels,
+         max(CASE WHEN heavy_conc > 0 THEN abs(mean_resid) / heavy_conc END) AS max_rel_level_residual
+  FROM lvl GROUP BY experiment_id, peptide, plot_cat
+),
+moments AS (
+  SELECT s.experiment_id, s.peptide, s.plot_cat, s.n_levels, s.max_rel_level_residual,
+         coalesce(r.n_above, 0) AS n_above, coalesce(r.n_below, 0) AS n_below,
+         coalesce(r.n_runs, 0) AS n_runs,
+         CASE WHEN r.n_above > 0 AND r.n_below > 0
+              THEN 2.0 * r.n_above * r.n_below / (r.n_above + r.n_below) + 1 END AS expected_runs,
+         (r.n_above + r.n_below) AS n
+  FROM spread s LEFT JOIN runs r
+    ON s.experiment_id = r.experiment_id AND s.peptide = r.peptide AND s.plot_cat = r.plot_cat
+),
+scored AS (
+  SELECT *, CASE WHEN (expected_runs - 1) * (expected_runs - 2) / (n - 1) > 0
+                 THEN (n_runs - expected_runs) / sqrt((expected_runs - 1) * (expected_runs - 2) / (n - 1))
+            END AS runs_z
+  FROM moments
+)
+SELECT experiment_id, peptide, plot_cat, n_levels, n_above, n_below, n_runs, expected_runs, runs_z,
+       coalesce(runs_z < -1.645, false) AS curvature_suspected, max_rel_level_residual
+FROM scored
 """,
     "replicate_cv_by_level": _QC_GATED + """
 SELECT experiment_id, peptide, plot_cat, dilution, min(heavy_conc) AS heavy_conc, count(*) AS n,

@@ -286,6 +286,11 @@ def peptide_lloq_job(spark: SparkSession, folder: str) -> DataFrame:
     return reports.peptide_lloq(_paired(spark, folder))
 
 
+def curve_linearity_check_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Residual runs test per fitted paired curve, flagging suspected curvature."""
+    return reports.curve_linearity_check(_paired(spark, folder))
+
+
 def calibration_residuals_job(spark: SparkSession, folder: str) -> DataFrame:
     return reports.calibration_residuals(intensity.calibrate_intensity(_t(spark, folder),
                                                                        _s(spark, folder)))
