@@ -36,17 +36,24 @@ def precursor_rows(transitions: DataFrame, deduplicated: bool = False) -> DataFr
     )
 
 
-def pool_unlabelled_experiments(rows: DataFrame) -> DataFrame:
+def pool_unlabelled_experiments(rows: DataFrame, eligible: DataFrame | None = None) -> DataFrame:
     """Treat experiments whose runs carry no condition as one condition.
 
     If no precursor row of an experiment has day, condition and wash all found,
     condition and wash become ``all`` on every row of that experiment, so each
     curve pools all runs of a peptide and ion. Other experiments are unchanged.
+    With ``eligible`` (a table of experiment ids) only those experiments may be
+    pooled, so one pass serves single-intensity and basic experiments together.
     The per-experiment flag is a one-row-per-experiment aggregate.
     """
     complete = (F.col("day_text").isNotNull() & F.col("condition").isNotNull()
                 & F.col("wash_type").isNotNull())
     flags = rows.groupBy("experiment_id").agg(F.max(complete).alias("_labelled"))
+    if eligible is not None:
+        marked = eligible.select("experiment_id").distinct().withColumn("_eligible", F.lit(True))
+        flags = (flags.join(marked, "experiment_id", "left")
+                 .select("experiment_id",
+                         (F.col("_labelled") | F.col("_eligible").isNull()).alias("_labelled")))
     pooled = rows.join(flags, "experiment_id")
     return pooled.select(
         *[c for c in rows.columns if c not in ("condition", "wash_type")],

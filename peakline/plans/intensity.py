@@ -33,19 +33,21 @@ INTENSITY_COLUMNS = (
 
 
 def intensity_points(transitions: DataFrame, sheet_cells: DataFrame, deduplicated: bool = False,
-                     pool_unlabelled: bool = False, staged: bool = True) -> DataFrame:
+                     pool_unlabelled: bool = False, staged: bool = True,
+                     pool_eligible: DataFrame | None = None) -> DataFrame:
     """Cells with their concentration and regression category (before fitting).
 
     Keeps ``day_text`` for ordering the written result. With ``staged`` the
     points (and, when pooling, the precursor rows the pooling flag is read
     from) are written once under the checkpoint folder, since each feeds an
-    aggregate that is joined back to it.
+    aggregate that is joined back to it. ``pool_eligible`` limits pooling to
+    the experiments it lists (see :func:`pool_unlabelled_experiments`).
     """
     rows = precursor_rows(transitions, deduplicated)
     if pool_unlabelled:
         if staged:
             rows = stage_table(rows, "precursor-rows")
-        rows = pool_unlabelled_experiments(rows)
+        rows = pool_unlabelled_experiments(rows, pool_eligible)
     cells = cells_from_rows(rows)
     points = join_intensity_concentrations(cells, unpivot_timepoints(sheet_cells))
     points = points.withColumn("regression_category", regression_category())
@@ -53,9 +55,11 @@ def intensity_points(transitions: DataFrame, sheet_cells: DataFrame, deduplicate
 
 
 def intensity_result(transitions: DataFrame, sheet_cells: DataFrame, deduplicated: bool = False,
-                     pool_unlabelled: bool = False, staged: bool = True) -> DataFrame:
+                     pool_unlabelled: bool = False, staged: bool = True,
+                     pool_eligible: DataFrame | None = None) -> DataFrame:
     """Full single-mode result, keeping ``day_text`` for ordering."""
-    points = intensity_points(transitions, sheet_cells, deduplicated, pool_unlabelled, staged)
+    points = intensity_points(transitions, sheet_cells, deduplicated, pool_unlabelled, staged,
+                              pool_eligible)
     fits = fit_intensity_curves(points)
     curve = fits.select(*INTENSITY_CURVE_KEY, "r2", "intercept", "slope", *intensity_qc_columns())
     return points.join(curve, list(INTENSITY_CURVE_KEY), "left")
