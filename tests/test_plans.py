@@ -16,7 +16,9 @@ def plan_text(df) -> str:
 
 @pytest.mark.parametrize("name", ["calibrate_paired", "calibrate_intensity", "calibrate_basic",
                                   "profile_dataset", "dixon_q", "spike_in_standard_trend",
-                                  "lab_monthly_throughput", "approx_area_quantiles"])
+                                  "lab_monthly_throughput", "approx_area_quantiles",
+                                  "order_results", "calibrate_auto", "peptide_lloq",
+                                  "curve_linearity_check"])
 def test_no_udf_no_cartesian(spark, data_dir, name):
     df = getattr(jobs, f"{name}_job")(spark, f"{data_dir}/sf0.001")
     text = plan_text(df)
