@@ -508,7 +508,7 @@ lvl AS (
   FROM fitted WHERE gradient IS NOT NULL
   GROUP BY experiment_id, peptide, plot_cat, dilution, heavy_conc
 ),
-judged AS (
+assessed AS (
   SELECT *, coalesce(abs(rel_error) <= 0.2, false) AS passes FROM (
     SELECT *, CASE WHEN heavy_conc > 0 THEN (mean_pred - heavy_conc) / heavy_conc END AS rel_error
     FROM lvl)
@@ -517,13 +517,13 @@ first_pass AS (
   SELECT * FROM (
     SELECT *, row_number() OVER (PARTITION BY experiment_id, peptide, plot_cat
                                  ORDER BY heavy_conc, dilution) AS rk
-    FROM judged WHERE passes)
+    FROM assessed WHERE passes)
   WHERE rk = 1
 ),
 curves AS (
   SELECT experiment_id, peptide, plot_cat, count(*) AS n_levels,
          count(*) FILTER (WHERE passes) AS n_passing_levels
-  FROM judged GROUP BY experiment_id, peptide, plot_cat
+  FROM assessed GROUP BY experiment_id, peptide, plot_cat
 )
 SELECT c.experiment_id, c.peptide, c.plot_cat, c.n_levels, c.n_passing_levels,
        f.heavy_conc AS lloq_conc, f.dilution AS lloq_dilution, f.rel_error AS lloq_rel_error
