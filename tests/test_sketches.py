@@ -3,6 +3,7 @@ computed by brute force in pandas over the same tables."""
 
 from __future__ import annotations
 
+import datetime as dt
 import math
 
 import numpy as np
@@ -10,7 +11,7 @@ import pandas as pd
 import pytest
 
 from peakline.operators import sketches
-from peakline.sources.tables import read_table
+from peakline.sources.tables import TRANSITIONS_SCHEMA, read_table
 
 SCALES = ["sf0.01", "odd"]
 
@@ -98,12 +99,9 @@ def test_top_fragments_against_exact_counts(spark, data_dir, scale):
 
 
 def test_top_fragments_k_larger_than_names(spark):
-    rows = [(1, i, "P", None, "r", 1.0, 2, 1.0, 1, frag, 1.0, None, None)
-            for i, frag in enumerate(["y1", "y1", "b2", None])]
-    from peakline.sources.tables import TRANSITIONS_SCHEMA
-    import datetime as dt
     t0 = dt.datetime(2026, 1, 1)
-    rows = [r[:11] + (t0, t0) for r in rows]
+    rows = [(1, i, "P", None, "r", 1.0, 2, 1.0, 1, frag, 1.0, t0, t0)
+            for i, frag in enumerate(["y1", "y1", "b2", None])]
     t = spark.createDataFrame(rows, TRANSITIONS_SCHEMA)
     got = [tuple(r) for r in sketches.approx_top_fragments(t, k=5).collect()]
     assert got == [(1, "y1", 2.0), (2, "b2", 1.0)]
