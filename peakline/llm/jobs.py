@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from peakline.llm import licences, packing, passages, quality
+from peakline.llm import licences, packing, passages, quality, similar
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -29,3 +29,8 @@ def packed_sequences_job(spark: SparkSession, folder: str) -> DataFrame:
 def document_quality_job(spark: SparkSession, folder: str) -> DataFrame:
     """Quality measures of each document, and whether to keep it."""
     return quality.document_quality(_table(spark, folder, "documents"))
+
+
+def similar_documents_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents that share most of their wording."""
+    return similar.similar_documents(_table(spark, folder, "documents"))
