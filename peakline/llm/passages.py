@@ -21,6 +21,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -91,7 +92,8 @@ def _contents(window: int):
     """Word hashes of the listed segments; a crowded anchor's segments as single windows."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows, texts in chunks(batches, "text"):
+        lending = (batch.filter(pc.is_valid(batch.column("segments"))) for batch in batches)
+        for rows, texts in chunks(lending, "text"):
             words = split_words(texts)
             hashes = hash_spans(texts.data, words.start, words.end)
             out: dict[str, list] = {k: [] for k in ("route", "anchor", "content", "places", "shift", "words")}
@@ -181,8 +183,9 @@ def repeated_passages(texts: DataFrame, window: int = 35) -> DataFrame:
             ).alias("segments")
         )
     )
+    # A left join like the one that cuts the texts later, so that Spark shuffles the texts once.
     found = (
-        join_rows(texts.dropDuplicates(["doc_id", "version"]), lenders)
+        join_rows(texts, lenders, "left")
         .mapInArrow(
             _contents(window), "route long, anchor long, content long, places long, shift int, words binary"
         )
