@@ -4,13 +4,52 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from peakline.llm import licences, packing, passages, quality, similar
+from peakline.llm import (
+    contamination,
+    hosts,
+    language_model,
+    licences,
+    line_chunks,
+    main_text,
+    packing,
+    passages,
+    quality,
+    similar,
+)
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
+def language_model_scores_job(spark: SparkSession, folder: str) -> DataFrame:
+    """How well the rest of the corpus predicts each document."""
+    return language_model.language_model_scores(_table(spark, folder, "documents"))
+
+
+def deduplicated_lines_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents without runs of lines that an earlier document has."""
+    return line_chunks.deduplicated_lines(_table(spark, folder, "documents"))
+
+
+def judged_urls_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Allow or block each page by its url and its host's reputation."""
+    return hosts.judge_urls(_table(spark, folder, "pages"))
+
+
+def contaminated_documents_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents that hold items of the benchmark."""
+    found = contamination.contaminated_documents(
+        _table(spark, folder, "documents"), _table(spark, folder, "benchmark")
+    )
+    return found.drop("version")
+
+
+def main_texts_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The article of each web page."""
+    return main_text.main_texts(_table(spark, folder, "pages"))
+
+
 def repeated_passages_job(spark: SparkSession, folder: str) -> DataFrame:
     """Documents without passages of 35 words or more that stand elsewhere too."""
     return passages.repeated_passage_report(_table(spark, folder, "documents"))

@@ -12,18 +12,29 @@ from pyspark.sql import functions as F
 from peakline.session import checkpoint_dir
 
 
-def keyed_texts(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def keyed_texts(
+    documents: DataFrame, id_col: str = "doc_id", text_col: str = "text", carried: tuple[str, ...] = ()
+) -> DataFrame:
     """(doc_id, version, text): a row is known by its id and the hash of its text.
 
     Rows equal in both are copies of one row; what holds for one holds for each. Other columns
-    of the input are left out here, so their names cannot clash.
+    of the input are left out here, so their names cannot clash; those in ``carried`` come along
+    in a struct of that name.
     """
     text = F.col(f"`{text_col}`").cast("string")
     return documents.select(
-        F.col(f"`{id_col}`").alias("doc_id"), F.xxhash64(text).alias("version"), text.alias("text")
+        F.col(f"`{id_col}`").alias("doc_id"),
+        F.xxhash64(text).alias("version"),
+        text.alias("text"),
+        *([F.struct(*(F.col(f"`{c}`") for c in carried)).alias("carried")] if carried else []),
     )
 
 
+def keyed_rows(documents: DataFrame, text_col: str = "text") -> DataFrame:
+    """The documents with all their columns and the ``version`` that ``keyed_texts`` gives them."""
+    return documents.withColumn("version", F.xxhash64(F.col(f"`{text_col}`").cast("string")))
+
+
 def join_rows(left: DataFrame, right: DataFrame, how: str = "inner") -> DataFrame:
     """Join on (doc_id, version), where a null id equals a null id; the left side's key is kept."""
     right = right.withColumnRenamed("doc_id", "_id").withColumnRenamed("version", "_version")
