@@ -165,7 +165,10 @@ def repeated_passages(texts: DataFrame, window: int = 35) -> DataFrame:
     segments = texts.mapInArrow(
         _segments(window), f"{key}, begin int, size int, anchor long, content long"
     )
-    anchors = segments.groupBy("anchor").agg(F.count("*").alias("in_all")).filter("in_all > 1")
+    # Written first, so that Spark can split the join at an anchor with very many segments.
+    anchors = checkpointed(
+        segments.groupBy("anchor").agg(F.count("*").alias("in_all")).filter("in_all > 1")
+    )
     segments = checkpointed(segments.join(anchors, "anchor"))
     # One row lends the words of all equal segments.
     lenders = (
