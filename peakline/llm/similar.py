@@ -195,7 +195,10 @@ def near_duplicate_groups(
     placed = signed.join(groups, "set", "left").select(
         "doc_id", "version", "n_shingles", F.coalesce("component", "set").alias("component")
     )
-    least = placed.filter("component is not null").groupBy("component").agg(F.min("doc_id").alias("least"))
+    # Written first, so that Spark can split the join at a very large group.
+    least = checkpointed(
+        placed.filter("component is not null").groupBy("component").agg(F.min("doc_id").alias("least"))
+    )
     return placed.join(least, "component", "left").select(
         "doc_id", "version", "n_shingles", "component", F.coalesce("least", "doc_id").alias("component_id")
     )
