@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from peakline.functions.columns import is_missing_token
+from peakline.operators.sheets import day_digits, dilution_digits, is_peptide_header
 
 # Export headers (lower case, trimmed) and the column each one fills.
 TRANSITION_HEADERS = {
@@ -34,6 +35,8 @@ TRANSITION_HEADERS = {
 }
 _DOUBLE_COLUMNS = ("precursor_mz", "product_mz", "area")
 _CHARGE_COLUMNS = ("precursor_charge", "product_charge")
+# No mode uses this column, so an export may lack it.
+_OPTIONAL_HEADERS = ("precursor charge",)
 
 
 def _text_or_null(c: Column) -> Column:
@@ -48,7 +51,7 @@ def with_file_order(df: DataFrame, name: str) -> DataFrame:
     (the split number sits in its upper 31 bits, the row within the split in
     the lower 33). Each row's position is its row within the split plus the
     number of rows in earlier splits, taken from a table of one row per split,
-    whose size is bounded by the number of splits and which is broadcast.
+    which is small; Spark decides by its size whether to broadcast it.
     """
     low_bits = (1 << 33) - 1
     tagged = df.withColumn("_mid", F.monotonically_increasing_id())
@@ -57,7 +60,7 @@ def with_file_order(df: DataFrame, name: str) -> DataFrame:
     sizes = tagged.groupBy("_split").agg(F.count(F.lit(1)).alias("_n"))
     earlier = Window.orderBy("_split").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select("_split", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_offset"))
-    return (tagged.join(F.broadcast(offsets), "_split")
+    return (tagged.join(offsets, "_split")
             .withColumn(name, F.col("_offset") + F.col("_in_split") + 1)
             .drop("_mid", "_split", "_in_split", "_offset"))
 
@@ -71,18 +74,18 @@ def read_transitions_csv(spark: SparkSession, path: str, experiment_id: int = 0)
     """
     raw = spark.read.csv(path, header=True, escape='"', enforceSchema=False, inferSchema=False)
     by_name = {c.strip().lower(): c for c in raw.columns}
-    missing = [h for h in TRANSITION_HEADERS if h not in by_name]
+    missing = [h for h in TRANSITION_HEADERS if h not in by_name and h not in _OPTIONAL_HEADERS]
     if missing:
         raise ValueError(f"peak-area export lacks columns: {missing}")
     cols = []
     for header, name in TRANSITION_HEADERS.items():
-        c = F.col(f"`{by_name[header]}`")
+        c = F.col(f"`{by_name[header]}`") if header in by_name else F.lit(None).cast("string")
         if name in _DOUBLE_COLUMNS:
             cols.append(_text_or_null(c).cast("double").alias(name))
         elif name in _CHARGE_COLUMNS:
             cols.append(_text_or_null(c).try_cast("double").cast("int").alias(name))
         else:
-            cols.append(c.alias(name))
+            cols.append(F.when(~is_missing_token(c), c).alias(name))
     now = F.current_timestamp()
     typed = with_file_order(raw.select(*cols), "row_pos")
     return typed.select(
@@ -93,12 +96,32 @@ def read_transitions_csv(spark: SparkSession, path: str, experiment_id: int = 0)
         now.alias("acquired_at"), now.alias("loaded_at"))
 
 
+def typed_headers(columns: list[str]) -> list[str]:
+    """The headers as typed in the file. Spark puts its 0-based position behind
+    each header that stands in a file more than once."""
+    bare = [c[: -len(str(i))] if c.endswith(str(i)) else None for i, c in enumerate(columns)]
+    seen = [b.lower() for b in bare if b is not None]
+    return [b if b is not None and seen.count(b.lower()) > 1 else c for b, c in zip(bare, columns)]
+
+
+def _check_sheet_headers(spark: SparkSession, headers: list[str]) -> None:
+    """Raise an error for a sheet that no mode can use."""
+    table = spark.createDataFrame([(h,) for h in headers], "header string")
+    dilution = dilution_digits("header").isNotNull() | day_digits("header").isNotNull()
+    found = table.agg(F.max(is_peptide_header("header")), F.max(dilution)).first()
+    for present, what in zip(found, ("peptide", "dilution")):
+        if not present:
+            raise ValueError(f"concentration sheet has no {what} column; its headers are {headers}")
+
+
 def read_concentration_sheet_csv(spark: SparkSession, path: str, experiment_id: int = 0
                                  ) -> DataFrame:
     """A wide concentration sheet as cells (experiment_id, sheet_row, sheet_col,
-    header, value), the layout the calibration jobs read."""
+    header, value), the layout the calibration jobs read. Repeated headers keep
+    their columns; a sheet without a peptide or a dilution column is an error."""
     raw = spark.read.csv(path, header=True, escape='"', inferSchema=False)
-    headers = raw.columns
+    headers = typed_headers(raw.columns)
+    _check_sheet_headers(spark, headers)
     renamed = raw.toDF(*[f"c{i}" for i in range(1, len(headers) + 1)])
     with_row = with_file_order(renamed, "sheet_row").withColumn("sheet_row", F.col("sheet_row").cast("int"))
     cells = F.explode(F.array(*[

@@ -5,6 +5,8 @@ from __future__ import annotations
 import os
 import tempfile
 
+import pytest
+
 from peakline.sources.csv import read_concentration_sheet_csv, read_transitions_csv
 
 HEADER = " peptide ,Protein,Replicate,Precursor Mz,Precursor Charge,Product Mz,Product Charge,Fragment Ion,Area"
@@ -61,3 +63,21 @@ def test_sheet_rows_are_numbered_across_splits(spark):
     peptides = {c["sheet_row"]: c["value"] for c in cells if c["sheet_col"] == 1}
     assert peptides == {i: f"PEP{i}" for i in range(1, n + 1)}
     assert {c["header"] for c in cells} == {"Peptides", "D1 (ng/mL)", "Description"}
+
+
+def test_missing_tokens_repeated_headers_and_unusable_sheets(spark, tmp_path):
+    # Made-up files with what such exports get wrong.
+    export = tmp_path / "export.csv"
+    export.write_text("Peptide,Protein,Replicate,Precursor Mz,Product Mz,Product Charge,Fragment Ion,Area\n"
+                      "AAK,#N/A,D1_a_b_1,400.1,300.2,1,y3,12.5\n")
+    row = read_transitions_csv(spark, str(export)).first()
+    assert row["protein"] is None and row["precursor_charge"] is None and row["area"] == 12.5
+    sheet = tmp_path / "sheet.csv"
+    sheet.write_text("Peptides,D2 (ng/mL),D2 (ng/mL),D3 (ng/mL)\nAAK,1,2,3\n")
+    cells = read_concentration_sheet_csv(spark, str(sheet)).collect()
+    assert [(c["header"], c["value"]) for c in sorted(cells, key=lambda c: c["sheet_col"])] == [
+        ("Peptides", "AAK"), ("D2 (ng/mL)", "1"), ("D2 (ng/mL)", "2"), ("D3 (ng/mL)", "3")]
+    for headers in ("Sequence,D2 (ng/mL)", "Peptides,Description"):
+        sheet.write_text(f"{headers}\nAAK,1\n")
+        with pytest.raises(ValueError):
+            read_concentration_sheet_csv(spark, str(sheet))
