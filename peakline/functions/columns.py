@@ -12,6 +12,17 @@ from pyspark.sql import functions as F
 
 INF = float("inf")
 
+
+def utc_date(time: Column) -> Column:
+    """The UTC calendar date of a timestamp, whatever the session's time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_micros(time) / F.lit(86_400_000_000)).cast("int"))
+
+
+def utc_hour(time: Column) -> Column:
+    """The start of a timestamp's UTC hour, also in time zones with half-hour offsets."""
+    return F.timestamp_seconds(F.floor(F.unix_micros(time) / F.lit(3_600_000_000)) * 3600)
+
+
 # Cell texts that a concentration sheet uses for "no value"; compared after
 # trimming and upper-casing.
 MISSING_TOKENS = ("", "#N/A", "N/A", "NA", "NAN", "NULL")

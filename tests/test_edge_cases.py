@@ -174,3 +174,20 @@ def test_dixon_q_matches_brute_force(spark):
             rng_ = s[-1] - s[0]
             want = ((s[-1] - s[-2]) / rng_, (s[1] - s[0]) / rng_)
         assert got[g] == pytest.approx(want)
+
+
+def test_utc_date_and_hour_do_not_depend_on_the_session_time_zone(spark):
+    from pyspark.sql import functions as F
+
+    from peakline.functions.columns import utc_date, utc_hour
+
+    times = spark.createDataFrame([(1704067199,), (1704067200,), (-1,)], "s long").select(
+        F.timestamp_seconds("s").alias("t"))
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    got = []
+    for name in ("UTC", "America/New_York", "Asia/Kolkata"):
+        spark.conf.set("spark.sql.session.timeZone", name)
+        got.append([(str(r[0]), r[1]) for r in times.select(
+            utc_date(F.col("t")), F.unix_seconds(utc_hour(F.col("t")))).collect()])
+    spark.conf.set("spark.sql.session.timeZone", zone)
+    assert got == [[("2023-12-31", 1704063600), ("2024-01-01", 1704067200), ("1969-12-31", -3600)]] * 3
