@@ -158,15 +158,18 @@ def main_texts(
 ) -> DataFrame:
     """(page_id, url, text, n_chars): the article of each page.
 
-    The trees are fitted on at most ``TRAINING_PAGES`` pages, those with the smallest hash among the
-    pages of up to ``TRAINING_CHARS`` characters; they judge every page. A null or empty page has
+    The trees are fitted on at most ``TRAINING_PAGES`` pages, picked by hash among those of up to
+    ``TRAINING_CHARS`` characters; they judge every page. A null or empty page has
     an empty text. Repeated rows each get a row; an empty table gives no rows.
     """
     rows = pages.select(
         F.col(f"`{id_col}`").alias("page_id"), F.col(f"`{url_col}`").alias("url"), F.col(f"`{html_col}`").cast("string").alias("html")
     )
     sample = rows.filter((F.length("html") <= TRAINING_CHARS) & F.col("html").rlike("(?i)<(article|main)\\b"))
-    sample = sample.select("html").orderBy(F.xxhash64("html"), "html").limit(TRAINING_PAGES)
+    # About twice the pages needed pass, so that the tasks together send few to the driver.
+    one_in = max(1, rows.count() // (2 * TRAINING_PAGES))
+    picked = sample.filter(F.pmod(F.xxhash64("html"), F.lit(one_in)) == 0).select("html")
+    sample = picked.orderBy(F.xxhash64("html", F.lit(1)), "html").limit(TRAINING_PAGES)
     model = train([r.html for r in sample.collect()])
     kinds = {f.name: f.dataType.simpleString() for f in rows.schema}
     return rows.mapInArrow(
