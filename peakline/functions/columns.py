@@ -168,8 +168,3 @@ def plot_cat_grp_of(plot_cat: str | Column) -> Column:
     """The label without its last underscore-separated token."""
     toks = F.split(col_(plot_cat), "_", -1)
     return F.array_join(F.slice(toks, 1, F.size(toks) - 1), "_")
-
-
-def fragment_base(frag_charged: str | Column) -> Column:
-    """Fragment name without a trailing ``_<z>+`` charge suffix."""
-    return F.regexp_replace(col_(frag_charged), r"_-?[0-9]+\+$", "")

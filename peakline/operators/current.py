@@ -17,9 +17,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from peakline.functions.columns import nan_to_null
+from peakline.session import stage_table
 
 LINE_KEY = ("experiment_id", "row_pos")
 
+# What the calibration jobs read of a line.
+CALIBRATION_COLUMNS = ("experiment_id", "row_pos", "peptide", "protein", "replicate",
+                       "precursor_mz", "product_charge", "fragment_ion", "area")
+
 
 def current_rows(transitions: DataFrame, nan_area_as_null: bool = True) -> DataFrame:
     """One row per (experiment_id, row_pos): the copy with the latest loaded_at.
@@ -32,3 +37,9 @@ def current_rows(transitions: DataFrame, nan_area_as_null: bool = True) -> DataF
     if nan_area_as_null and "area" in transitions.columns:
         cur = cur.withColumn("area", nan_to_null("area"))
     return cur
+
+
+def staged_current_rows(transitions: DataFrame, *more: str) -> DataFrame:
+    """The current rows, written once for plans that read them several times: the
+    columns that calibration uses, and ``more``."""
+    return stage_table(current_rows(transitions).select(*CALIBRATION_COLUMNS, *more), "current-rows")

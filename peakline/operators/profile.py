@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from peakline.functions import columns as C
-from peakline.operators.current import current_rows
+from peakline.operators.current import current_rows, staged_current_rows
 
 PAIRED, SINGLE, BASIC = "paired_ratio", "single_intensity", "single_basic"
 
@@ -72,7 +72,7 @@ def profile_dataset(transitions: DataFrame, sheet_cells: DataFrame,
     ``n_dilution_headers`` counts distinct sheet header texts beginning with an
     upper-case ``D`` as typed, so a ``Description`` column counts too.
     """
-    cur = transitions if deduplicated else current_rows(transitions)
+    cur = transitions if deduplicated else staged_current_rows(transitions)
     sizes = cur.groupBy("experiment_id").agg(
         F.count(F.lit(1)).alias("n_rows"),
         F.count_distinct("peptide").alias("n_peptides"),

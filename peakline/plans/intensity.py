@@ -76,10 +76,3 @@ def calibrate_basic(transitions: DataFrame, sheet_cells: DataFrame,
     """Intensity calibration treating runs without condition tokens as one condition."""
     return (intensity_result(transitions, sheet_cells, deduplicated, pool_unlabelled=True)
             .select(*INTENSITY_COLUMNS))
-
-
-def with_intensity_order(result: DataFrame) -> DataFrame:
-    """Sort key of the written single-mode result (day compared as text)."""
-    return result.orderBy(F.col("experiment_id"), F.col("peptide"), F.col("protein"),
-                          F.col("day_text"), F.col("condition"), F.col("wash_type"),
-                          F.col("fragment_ion_charged"))

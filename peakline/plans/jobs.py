@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from peakline.operators import annotate, audits, intensities, pairs, profile, qc, sheets, sketches
-from peakline.operators.current import current_rows
+from peakline.operators.current import current_rows, staged_current_rows
 from peakline.operators.curves import fit_intensity_curves, fit_ratio_curves, label_ratio_points
 from peakline.operators.joins import join_intensity_concentrations, join_ratio_concentrations
 from peakline.plans import auto, intensity, paired, reports
@@ -314,7 +314,7 @@ def protein_curve_summary_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def quantify_unknown_replicates_job(spark: SparkSession, folder: str) -> DataFrame:
-    cur = stage_table(current_rows(_t(spark, folder)), "current-rows")
+    cur = staged_current_rows(_t(spark, folder))
     ratios = stage_table(pairs.isotope_area_ratios(cur, deduplicated=True), "ratios")
     dil = sheets.unpivot_dilutions(_s(spark, folder))
     points = label_ratio_points(join_ratio_concentrations(ratios, dil))

@@ -10,8 +10,6 @@ column of the wrong type fails loudly instead of being silently re-typed.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import (DoubleType, IntegerType, LongType, StringType, StructField,
                                StructType, TimestampType)
@@ -64,20 +62,3 @@ def table_path(folder: str, name: str) -> str:
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read one of the input tables from ``<folder>/<name>.parquet``."""
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(folder, name))
-
-
-@dataclass(frozen=True)
-class Inputs:
-    """The three input tables of a calibration run."""
-
-    transitions: DataFrame
-    sheet_cells: DataFrame
-    experiments: DataFrame
-
-
-def read_inputs(spark: SparkSession, folder: str) -> Inputs:
-    return Inputs(
-        transitions=read_table(spark, folder, "transitions"),
-        sheet_cells=read_table(spark, folder, "sheet_cells"),
-        experiments=read_table(spark, folder, "experiments"),
-    )
