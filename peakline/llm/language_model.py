@@ -59,12 +59,13 @@ def _ask(buckets: int):
         grams, counts = _distinct(_ordered(rows))
         bucket = _bucket(grams, buckets)
         order = np.argsort(bucket, kind="stable")
-        ends = np.searchsorted(bucket[order], np.arange(buckets + 1))
-        parts = [order[a:b] for a, b in zip(ends, ends[1:], strict=False)]
+        # Only buckets with n-grams of this block get a row, so rows never outgrow the n-grams.
+        asked, begin = np.unique(bucket[order], return_index=True)
+        parts = [order[a:b] for a, b in zip(begin, [*begin[1:], len(order)], strict=True)]
         return pa.table(
             {
-                "block": pa.array([key[0].as_py()] * buckets, pa.int64()),
-                "bucket": pa.array(range(buckets), pa.int64()),
+                "block": pa.array([key[0].as_py()] * len(asked), pa.int64()),
+                "bucket": pa.array(asked, pa.int64()),
                 "grams": pa.array([grams[p].tobytes() for p in parts], pa.binary()),
                 "counts": pa.array([counts[p].astype(np.uint32).tobytes() for p in parts], pa.binary()),
             }
@@ -98,11 +99,12 @@ def _score(buckets: int, n_words: int):
         single, pair, follows, first = _grams(rows)
         grams = np.unique(np.concatenate([single, pair[follows]]))
         bucket = _bucket(grams, buckets)
+        order = np.argsort(bucket, kind="stable")
+        numbers = answers.column("bucket").to_numpy()
+        begin, end = (np.searchsorted(bucket[order], numbers, side) for side in ("left", "right"))
         totals = np.zeros(len(grams), np.int64)
-        for number, packed in zip(answers.column("bucket").to_pylist(), answers.column("totals").to_pylist(), strict=True):
-            at = np.flatnonzero(bucket == number)
-            if len(at):
-                totals[at] = np.frombuffer(packed, np.uint32 if len(packed) == 4 * len(at) else np.uint64)
+        for a, b, packed in zip(begin, end, answers.column("totals").to_pylist(), strict=True):
+            totals[order[a:b]] = np.frombuffer(packed, np.uint32 if len(packed) == 4 * (b - a) else np.uint64)
         row = np.repeat(np.arange(len(first) - 1), np.diff(first))
         others = lambda x: totals[np.searchsorted(grams, x)] - _own_counts(x, row[: len(x)])
         alone = others(single)
