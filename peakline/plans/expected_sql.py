@@ -291,8 +291,8 @@ BASIC_CALIBRATION_SQL = ("WITH " + ",".join([_CURRENT, _SHEET, _PRECURSOR, _POOL
 
 # --- reports over the input tables -------------------------------------------------
 
-REPORT_SQL = {
-    "dedupe_transition_loads": """
+
+DEDUPE_TRANSITION_LOADS_SQL = """
 SELECT l.experiment_id, l.rows_loaded, l.lines, d.distinct_rows,
        l.rows_loaded - d.distinct_rows AS exact_copies, d.distinct_rows - l.lines AS reexports,
        l.max_reexport_delay_s
@@ -306,8 +306,9 @@ FROM (SELECT experiment_id, CAST(sum(n) AS BIGINT) AS rows_loaded, count(*) AS l
 JOIN (SELECT experiment_id, count(*) AS distinct_rows
       FROM (SELECT DISTINCT * FROM transitions) GROUP BY experiment_id) d
   ON l.experiment_id = d.experiment_id
-""",
-    "missing_area_summary": "WITH " + _CURRENT.replace(
+"""
+
+MISSING_AREA_SUMMARY_SQL = ("WITH " + _CURRENT.replace(
         "CASE WHEN isnan(area) THEN NULL ELSE area END AS area", "area") + """
 SELECT experiment_id, fragment_ion, count(*) AS n_rows,
        CAST(sum(CASE WHEN area IS NULL THEN 1 ELSE 0 END) AS BIGINT) AS null_area,
@@ -317,8 +318,9 @@ SELECT experiment_id, fragment_ion, count(*) AS n_rows,
          - CAST(sum(CASE WHEN isnan(area) THEN 1 ELSE 0 END) AS BIGINT)
          - CAST(sum(CASE WHEN area = 0 THEN 1 ELSE 0 END) AS BIGINT) AS ok_area
 FROM cur GROUP BY experiment_id, fragment_ion
-""",
-    "detect_conditions": """
+""")
+
+DETECT_CONDITIONS_SQL = """
 SELECT t.experiment_id, min(t.replicate) AS first_replicate,
        coalesce(min(t.replicate) LIKE '%cyto%' OR min(t.replicate) LIKE '%SDC\\_Sup%' ESCAPE '\\'
                 OR min(t.replicate) LIKE '%W\\_%' ESCAPE '\\'
@@ -327,39 +329,46 @@ FROM transitions t
 JOIN (SELECT experiment_id, min(row_pos) AS p FROM transitions GROUP BY experiment_id) m
   ON t.experiment_id = m.experiment_id AND t.row_pos = m.p
 GROUP BY t.experiment_id
-""",
-    "detect_isotope_pairs": "WITH " + _CURRENT + """
+"""
+
+DETECT_ISOTOPE_PAIRS_SQL = ("WITH " + _CURRENT + """
 SELECT experiment_id, bool_or(peptide IS NOT NULL AND replicate IS NOT NULL
                               AND fragment_ion IS NOT NULL AND n_mz > 1) AS has_pairs
 FROM (SELECT experiment_id, peptide, replicate, fragment_ion,
              count(DISTINCT precursor_mz) AS n_mz
       FROM cur GROUP BY experiment_id, peptide, replicate, fragment_ion)
 GROUP BY experiment_id
-""",
-    "pair_size_histogram": "WITH " + _CURRENT + "," + _RATIOS + """
+""")
+
+PAIR_SIZE_HISTOGRAM_SQL = ("WITH " + _CURRENT + "," + _RATIOS + """
 SELECT experiment_id, pair_size, count(*) AS groups
 FROM (SELECT experiment_id, count(area) AS pair_size FROM pr
       GROUP BY experiment_id, peptide, replicate_norm, product_charge, fragment_ion)
 GROUP BY experiment_id, pair_size
-""",
-    "isotope_area_ratios": "WITH " + _CURRENT + "," + _RATIOS + """
+""")
+
+ISOTOPE_AREA_RATIOS_SQL = ("WITH " + _CURRENT + "," + _RATIOS + """
 SELECT experiment_id, peptide, replicate_norm, product_charge, fragment_ion, area_min, area_max,
        area_ratio FROM ratios
-""",
-    "unpivot_dilutions": "WITH " + _SHEET + """
+""")
+
+UNPIVOT_DILUTIONS_SQL = ("WITH " + _SHEET + """
 SELECT experiment_id, sheet_row, peptides, dilution, heavy_conc, peptide_dilution_name FROM dil
-""",
-    "unpivot_timepoints": "WITH " + _SHEET + """
+""")
+
+UNPIVOT_TIMEPOINTS_SQL = ("WITH " + _SHEET + """
 SELECT experiment_id, sheet_row, peptides, timepoint, day, concentration_ng_mL FROM tp
-""",
-    "late_load_report": """
+""")
+
+LATE_LOAD_REPORT_SQL = """
 SELECT experiment_id, replicate, count(*) AS n_rows, min(acquired_at) AS acquired_at,
        min(loaded_at) AS first_loaded_at, max(loaded_at) AS last_loaded_at,
        (epoch_us(min(loaded_at)) - epoch_us(min(acquired_at))) / 3600000000.0 AS delay_hours,
        (epoch_us(min(loaded_at)) - epoch_us(min(acquired_at))) / 3600000000.0 > 24 AS late
 FROM transitions WHERE replicate IS NOT NULL GROUP BY experiment_id, replicate
-""",
-    "sheet_header_audit": r"""
+"""
+
+SHEET_HEADER_AUDIT_SQL = r"""
 WITH pcol AS (
   SELECT experiment_id, min(sheet_col) AS pc FROM sheet_cells
   WHERE lower(trim(header)) = 'peptides' GROUP BY experiment_id
@@ -382,10 +391,7 @@ SELECT c.experiment_id, c.sheet_col, c.header,
             ELSE 'ignored' END AS role,
        c.n_cells, c.missing, c.non_numeric
 FROM cols c LEFT JOIN pcol p ON c.experiment_id = p.experiment_id
-""",
-    "approx_distinct_peptides": None,
-}
-REPORT_SQL = {k: v for k, v in REPORT_SQL.items() if v is not None}
+"""
 
 
 # --- building blocks and reports ---------------------------------------------------------
@@ -407,19 +413,21 @@ _FITS_UNGATED = "WITH " + ",".join([_CURRENT, _SHEET, _RATIOS, _UNGATED_POINTS])
 _INTENSITY = "WITH " + ",".join([_CURRENT, _SHEET, _PRECURSOR]) + "," + _intensity_tail("prec").split(
     "\nSELECT f.experiment_id")[0]
 
-REPORT_SQL.update({
-    "normalize_replicates": f"""
+
+NORMALIZE_REPLICATES_SQL = f"""
 SELECT DISTINCT experiment_id, replicate, {_NORM} AS replicate_norm
 FROM transitions WHERE replicate IS NOT NULL
-""",
-    "annotate_conditions": """
+"""
+
+ANNOTATE_CONDITIONS_SQL = """
 SELECT DISTINCT experiment_id, replicate,
        TRY_CAST(nullif(regexp_extract(replicate, 'D([0-9]+)', 1), '') AS INTEGER) AS day,
        nullif(regexp_extract(replicate, '(cyto|SDC_Sup)', 1), '') AS condition,
        nullif(regexp_extract(replicate, '_(W{1,2})_', 1), '') AS wash_type
 FROM transitions WHERE replicate IS NOT NULL
-""",
-    "annotate_dilution_runs": f"""
+"""
+
+ANNOTATE_DILUTION_RUNS_SQL = f"""
 WITH r AS (SELECT DISTINCT experiment_id, peptide, replicate, {_NORM} AS replicate_norm
            FROM transitions WHERE peptide IS NOT NULL AND replicate IS NOT NULL),
 t AS (SELECT *, string_split(replicate_norm, '_') AS toks FROM r)
@@ -431,8 +439,9 @@ SELECT experiment_id, peptide, replicate, replicate_norm,
        array_to_string(list_slice(toks, 1, len(toks) - 1), '_') AS rep_partial,
        array_to_string(list_concat([peptide], list_slice(toks, 2, 3)), '_') AS fit_param_grp
 FROM t
-""",
-    "label_curves": f"""
+"""
+
+LABEL_CURVES_SQL = f"""
 WITH f AS (SELECT DISTINCT experiment_id, peptide, fragment_ion, product_charge FROM transitions
            WHERE peptide IS NOT NULL AND fragment_ion IS NOT NULL)
 SELECT experiment_id, peptide, fragment_ion, product_charge, {_CHARGED} AS fragment_ion_charged,
@@ -441,67 +450,80 @@ SELECT experiment_id, peptide, fragment_ion, product_charge, {_CHARGED} AS fragm
                                   len(string_split({_PLOT_CAT}, '_')) - 1), '_') AS plot_cat_grp,
        {_CHARGED} AS single_label
 FROM f
-""",
-    "filter_precursor_ions": "WITH " + _CURRENT + """
+"""
+
+FILTER_PRECURSOR_IONS_SQL = ("WITH " + _CURRENT + """
 SELECT experiment_id, row_pos, peptide, protein, replicate, product_charge, area
 FROM cur WHERE fragment_ion = 'precursor'
-""",
-    "filter_complete_pairs": "WITH " + _CURRENT + "," + _RATIOS + """
+""")
+
+FILTER_COMPLETE_PAIRS_SQL = ("WITH " + _CURRENT + "," + _RATIOS + """
 SELECT experiment_id, row_pos, peptide, replicate_norm, product_charge, fragment_ion,
        precursor_mz, area
 FROM ranked WHERE n_areas = 2
-""",
-    "incomplete_isotope_pairs": "WITH " + _CURRENT + "," + _PAIRED_EXPERIMENTS + "," + _RATIOS + """
+""")
+
+INCOMPLETE_ISOTOPE_PAIRS_SQL = ("WITH " + _CURRENT + "," + _PAIRED_EXPERIMENTS + "," + _RATIOS + """
 SELECT experiment_id, peptide, replicate_norm, product_charge, fragment_ion, count(*) AS n_rows,
        count(area) AS n_areas, count(DISTINCT precursor_mz) AS n_mz
 FROM pr WHERE experiment_id IN (SELECT experiment_id FROM paired_exp)
 GROUP BY experiment_id, peptide, replicate_norm, product_charge, fragment_ion
 HAVING count(area) <> 2
-""",
-    "aggregate_intensities": _INTENSITY + """
+""")
+
+AGGREGATE_INTENSITIES_SQL = (_INTENSITY + """
 SELECT experiment_id, peptide, protein, day, condition, wash_type, fragment_ion_charged,
        area_mean, area_std, area_count, area_sum
 FROM cells
-""",
-    "join_intensity_concentrations": _INTENSITY + """
+""")
+
+JOIN_INTENSITY_CONCENTRATIONS_SQL = (_INTENSITY + """
 SELECT experiment_id, peptide, protein, day, condition, wash_type, fragment_ion_charged,
        area_mean, area_std, area_count, area_sum, concentration_ng_mL
 FROM ipts
-""",
-    "fit_intensity_curves": _INTENSITY + """
+""")
+
+FIT_INTENSITY_CURVES_SQL = (_INTENSITY + """
 SELECT experiment_id, peptide, regression_category, n_points, slope, intercept, r2 FROM ifit
-""",
-    "intensity_fit_qc": _INTENSITY + """
+""")
+
+INTENSITY_FIT_QC_SQL = (_INTENSITY + """
 SELECT experiment_id, peptide, regression_category, mean_r2, std_r2, cv_r2, mean_slope, std_slope,
        cv_slope, mean_intercept, std_intercept, cv_intercept
 FROM iqc
-""",
-    "join_ratio_concentrations": _FITS_UNGATED + """
+""")
+
+JOIN_RATIO_CONCENTRATIONS_SQL = (_FITS_UNGATED + """
 SELECT experiment_id, peptide, replicate AS replicate_norm, product_charge,
        fragment_raw AS fragment_ion, area_ratio, area_min, area_max, dilution, heavy_conc, peptides
 FROM pts
-""",
-    "fit_ratio_curves": _FITS_UNGATED + """
+""")
+
+FIT_RATIO_CURVES_SQL = (_FITS_UNGATED + """
 SELECT experiment_id, peptide, plot_cat, n_points, gradient, intercept, r2 FROM rfit
-""",
-    "ratio_fit_qc": _QC_GATED + """
+""")
+
+RATIO_FIT_QC_SQL = (_QC_GATED + """
 SELECT * FROM qwide
-""",
-    "dixon_q": _QC_GATED + """
+""")
+
+DIXON_Q_SQL = (_QC_GATED + """
 SELECT g.experiment_id, g.peptide, g.fit_param_grp, coalesce(t.n_values, 0) AS n_values,
        coalesce(t.q_right, 0.0) AS q_right, coalesce(t.q_left, 0.0) AS q_left
 FROM (SELECT DISTINCT experiment_id, peptide, fit_param_grp FROM fitted) g
 LEFT JOIN qtest t ON g.experiment_id = t.experiment_id AND g.peptide = t.peptide
      AND g.fit_param_grp = t.fit_param_grp AND t.param = 'grad'
-""",
-    "back_calculated_concentrations": _QC_GATED + """
+""")
+
+BACK_CALCULATED_CONCENTRATIONS_SQL = (_QC_GATED + """
 SELECT experiment_id, peptide, replicate, plot_cat, dilution, area_ratio, heavy_conc,
        gradient * area_ratio + intercept AS predicted_conc,
        CASE WHEN heavy_conc <> 0 THEN (gradient * area_ratio + intercept - heavy_conc) / heavy_conc END
          AS rel_error
 FROM fitted WHERE gradient IS NOT NULL
-""",
-    "peptide_lloq": _QC_GATED + """,
+""")
+
+PEPTIDE_LLOQ_SQL = (_QC_GATED + """,
 lvl AS (
   SELECT experiment_id, peptide, plot_cat, dilution, heavy_conc,
          avg(gradient * area_ratio + intercept) AS mean_pred
@@ -529,8 +551,9 @@ SELECT c.experiment_id, c.peptide, c.plot_cat, c.n_levels, c.n_passing_levels,
        f.heavy_conc AS lloq_conc, f.dilution AS lloq_dilution, f.rel_error AS lloq_rel_error
 FROM curves c LEFT JOIN first_pass f
   ON c.experiment_id = f.experiment_id AND c.peptide = f.peptide AND c.plot_cat = f.plot_cat
-""",
-    "curve_linearity_check": _QC_GATED + """,
+""")
+
+CURVE_LINEARITY_CHECK_SQL = (_QC_GATED + """,
 lvl AS (
   SELECT experiment_id, peptide, plot_cat, dilution, heavy_conc,
          avg(heavy_conc - (gradient * area_ratio + intercept)) AS mean_resid
@@ -577,22 +600,25 @@ scored AS (
 SELECT experiment_id, peptide, plot_cat, n_levels, n_above, n_below, n_runs, expected_runs, runs_z,
        coalesce(runs_z < -1.645, false) AS curvature_suspected, max_rel_level_residual
 FROM scored
-""",
-    "replicate_cv_by_level": _QC_GATED + """
+""")
+
+REPLICATE_CV_BY_LEVEL_SQL = (_QC_GATED + """
 SELECT experiment_id, peptide, plot_cat, dilution, min(heavy_conc) AS heavy_conc, count(*) AS n,
        avg(area_ratio) AS mean_ratio, stddev_samp(area_ratio) AS sd_ratio,
        CASE WHEN avg(area_ratio) <> 0 THEN stddev_samp(area_ratio) / avg(area_ratio) END AS cv_ratio
 FROM fitted GROUP BY experiment_id, peptide, plot_cat, dilution
-""",
-    "peptide_best_fragment": _FITS_UNGATED + """
+""")
+
+PEPTIDE_BEST_FRAGMENT_SQL = (_FITS_UNGATED + """
 SELECT experiment_id, peptide, plot_cat, r2, gradient, intercept, n_points, n_curves FROM (
   SELECT *, row_number() OVER (PARTITION BY experiment_id, peptide
                                ORDER BY r2 DESC, n_points DESC, plot_cat) AS rk,
          count(*) OVER (PARTITION BY experiment_id, peptide) AS n_curves
   FROM rfit WHERE r2 IS NOT NULL)
 WHERE rk = 1
-""",
-    "profile_dataset": "WITH " + _CURRENT + """,
+""")
+
+PROFILE_DATASET_SQL = ("WITH " + _CURRENT + """,
 sizes AS (SELECT experiment_id, count(*) AS n_rows, count(DISTINCT peptide) AS n_peptides,
                  count(DISTINCT replicate) AS n_replicates FROM cur GROUP BY experiment_id),
 pairs AS (SELECT experiment_id, bool_or(n_mz > 1) AS has_pairs FROM (
@@ -615,8 +641,9 @@ SELECT s.experiment_id, s.n_rows, s.n_peptides, s.n_replicates,
 FROM sizes s LEFT JOIN pairs p ON s.experiment_id = p.experiment_id
 LEFT JOIN firsts f ON s.experiment_id = f.experiment_id
 LEFT JOIN heads h ON s.experiment_id = h.experiment_id
-""",
-    "lab_monthly_throughput": "WITH " + _CURRENT + """,
+""")
+
+LAB_MONTHLY_THROUGHPUT_SQL = ("WITH " + _CURRENT + """,
 e AS (SELECT experiment_id, lab, CAST(date_trunc('month', submitted_at) AS DATE) AS month FROM experiments),
 base AS (SELECT lab, month, count(*) AS experiments FROM e GROUP BY lab, month),
 c AS (SELECT e.lab, e.month, count(*) AS lines, count(DISTINCT cur.peptide) AS peptides,
@@ -626,8 +653,9 @@ c AS (SELECT e.lab, e.month, count(*) AS lines, count(DISTINCT cur.peptide) AS p
 SELECT b.lab, b.month, b.experiments, coalesce(c.lines, 0) AS lines,
        coalesce(c.peptides, 0) AS peptides, coalesce(c.runs, 0) AS runs
 FROM base b LEFT JOIN c ON b.lab IS NOT DISTINCT FROM c.lab AND b.month = c.month
-""",
-    "spike_in_standard_trend": "WITH " + _CURRENT + """,
+""")
+
+SPIKE_IN_STANDARD_TREND_SQL = ("WITH " + _CURRENT + """,
 std AS (SELECT peptide FROM (SELECT peptide, count(DISTINCT experiment_id) AS n FROM transitions
         WHERE peptide IS NOT NULL GROUP BY peptide) ORDER BY n DESC, peptide LIMIT 1),
 rows_ AS (SELECT * FROM cur WHERE peptide = (SELECT peptide FROM std)),
@@ -639,8 +667,9 @@ SELECT r.experiment_id, r.replicate, min(r.acquired_at) AS acquired_at, count(*)
          AS light_area
 FROM rows_ r JOIN low l ON r.experiment_id = l.experiment_id
 WHERE r.replicate IS NOT NULL GROUP BY r.experiment_id, r.replicate
-""",
-    "duplicate_sheet_rows": _SHEET.join(["WITH ", ""]) + """,
+""")
+
+DUPLICATE_SHEET_ROWS_SQL = (_SHEET.join(["WITH ", ""]) + """,
 dup AS (SELECT experiment_id, peptides, count(*) AS n_rows FROM peps WHERE peptides IS NOT NULL
         GROUP BY experiment_id, peptides HAVING count(*) >= 2),
 vals AS (SELECT p.experiment_id, p.peptides, o.sheet_col,
@@ -651,20 +680,21 @@ SELECT d.experiment_id, d.peptides AS peptide, d.n_rows,
        coalesce(max(v.variants) <= 1, true) AS identical
 FROM dup d LEFT JOIN vals v ON d.experiment_id = v.experiment_id AND d.peptides = v.peptides
 GROUP BY d.experiment_id, d.peptides, d.n_rows
-""",
-})
+""")
 
-REPORT_SQL.update({
-    "calibration_residuals": "SELECT experiment_id, peptide, regression_category, day, wash_type, "
+
+CALIBRATION_RESIDUALS_SQL = ("SELECT experiment_id, peptide, regression_category, day, wash_type, "
     "concentration_ng_mL, area_mean, slope * concentration_ng_mL + intercept AS fitted_area, "
     "area_mean - (slope * concentration_ng_mL + intercept) AS residual, "
     "CASE WHEN slope <> 0 THEN (area_mean - intercept) / slope END AS back_conc "
-    "FROM (" + INTENSITY_CALIBRATION_SQL + ") WHERE slope IS NOT NULL",
-    "protein_curve_summary": "SELECT experiment_id, protein, count(DISTINCT peptide) AS n_peptides, "
+    "FROM (" + INTENSITY_CALIBRATION_SQL + ") WHERE slope IS NOT NULL")
+
+PROTEIN_CURVE_SUMMARY_SQL = ("SELECT experiment_id, protein, count(DISTINCT peptide) AS n_peptides, "
     "count(*) AS n_curves, count(r2) AS n_fitted, avg(r2) AS mean_r2, min(r2) AS min_r2 FROM ("
     "SELECT DISTINCT experiment_id, protein, peptide, regression_category, r2 FROM ("
-    + INTENSITY_CALIBRATION_SQL + ")) GROUP BY experiment_id, protein",
-    "experiment_inventory": "WITH " + _CURRENT + """,
+    + INTENSITY_CALIBRATION_SQL + ")) GROUP BY experiment_id, protein")
+
+EXPERIMENT_INVENTORY_SQL = ("WITH " + _CURRENT + """,
 sizes AS (SELECT experiment_id, count(*) AS n_rows, count(DISTINCT replicate) AS n_replicates,
                  count(DISTINCT peptide) AS n_peptides, min(acquired_at) AS first_acquired_at,
                  max(acquired_at) AS last_acquired_at, max(loaded_at) AS last_loaded_at
@@ -687,8 +717,9 @@ SELECT e.experiment_id, e.lab, e.submitted_at, coalesce(s.n_rows, 0) AS n_rows,
 FROM experiments e LEFT JOIN sizes s ON e.experiment_id = s.experiment_id
 LEFT JOIN pairs p ON e.experiment_id = p.experiment_id
 LEFT JOIN firsts f ON e.experiment_id = f.experiment_id
-""",
-    "replicate_name_audit": "WITH " + _CURRENT + f""",
+""")
+
+REPLICATE_NAME_AUDIT_SQL = ("WITH " + _CURRENT + f""",
 r AS (SELECT experiment_id, replicate, count(*) AS n_rows FROM cur WHERE replicate IS NOT NULL
       GROUP BY experiment_id, replicate),
 n AS (SELECT *, {_NORM} AS norm,
@@ -703,8 +734,9 @@ SELECT experiment_id, replicate, n_rows, replicate <> trim(replicate) AS outer_s
        day, condition, wash_type,
        day IS NULL AND condition IS NULL AND wash_type IS NULL AS no_tokens
 FROM n
-""",
-    "sheet_peptide_mismatch": _SHEET.join(["WITH ", ""]) + """,
+""")
+
+SHEET_PEPTIDE_MISMATCH_SQL = (_SHEET.join(["WITH ", ""]) + """,
 measured AS (SELECT DISTINCT experiment_id, peptide FROM transitions WHERE peptide IS NOT NULL),
 listed AS (SELECT DISTINCT experiment_id, peptides AS peptide FROM peps WHERE peptides IS NOT NULL),
 m_only AS (SELECT * FROM measured m WHERE NOT EXISTS (
@@ -720,8 +752,9 @@ SELECT s.experiment_id, s.peptide, 'sheet_only',
        (SELECT min(m.peptide) FROM measured m WHERE m.experiment_id = s.experiment_id
           AND lower(trim(m.peptide)) = lower(trim(s.peptide)))
 FROM s_only s
-""",
-    "quantify_unknown_replicates": _FITS_UNGATED + f""",
+""")
+
+QUANTIFY_UNKNOWN_REPLICATES_SQL = (_FITS_UNGATED + f""",
 runs AS (SELECT r.*, r.peptide || '_' || CASE WHEN starts_with(split_part(r.replicate_norm, '_', 1), 'col')
                  THEN 'D0' ELSE split_part(r.replicate_norm, '_', 1) END AS pdn
          FROM ratios r WHERE isfinite(r.area_ratio)),
@@ -733,18 +766,18 @@ FROM unknown u JOIN rfit f ON u.experiment_id = f.experiment_id AND u.peptide =
   AND f.plot_cat = u.peptide || '_' || u.fragment_ion || '_' || CAST(u.product_charge AS VARCHAR) || '+_'
                    || CAST(u.product_charge AS VARCHAR) || '+'
 WHERE f.gradient IS NOT NULL
-""",
-    "order_results": _QC_GATED + """
+""")
+
+ORDER_RESULTS_SQL = (_QC_GATED + """
 SELECT experiment_id,
        row_number() OVER (PARTITION BY experiment_id
                           ORDER BY peptide, replicate, product_charge, fragment_raw) - 1 AS idx,
        peptide, replicate, product_charge, fragment_ion
 FROM fitted
-""",
-})
+""")
 
 _MODES = "SELECT e.experiment_id, coalesce(p.mode, 'single_basic') AS mode FROM experiments e " \
-         "LEFT JOIN (" + REPORT_SQL["profile_dataset"] + ") p ON e.experiment_id = p.experiment_id"
+         "LEFT JOIN (" + PROFILE_DATASET_SQL + ") p ON e.experiment_id = p.experiment_id"
 
 # Rows of the job each experiment is routed to, as (experiment_id, mode, peptide, curve, r2,
 # fragment, qc_group) for the summaries below.
@@ -767,26 +800,29 @@ chosen AS (
     AND m.mode = 'single_basic'
 )"""
 
-REPORT_SQL.update({
-    "calibrate_auto": "WITH " + _CHOSEN + """
+
+CALIBRATE_AUTO_SQL = ("WITH " + _CHOSEN + """
 SELECT m.experiment_id, m.mode, count(c.experiment_id) AS result_rows
 FROM modes m LEFT JOIN chosen c ON m.experiment_id = c.experiment_id
 GROUP BY m.experiment_id, m.mode
-""",
-    "summarize_results": "WITH " + _CHOSEN + """
+""")
+
+SUMMARIZE_RESULTS_SQL = ("WITH " + _CHOSEN + """
 SELECT experiment_id, mode, count(*) AS n_rows, count(DISTINCT peptide) AS n_peptides,
        count(DISTINCT fragment) AS n_fragments, count(DISTINCT peptide || '|' || curve) AS n_curves,
        count(DISTINCT CASE WHEN r2 IS NOT NULL THEN peptide || '|' || curve END) AS n_fitted_curves,
        count(DISTINCT peptide || '|' || qc_group) AS n_qc_groups
 FROM chosen GROUP BY experiment_id, mode
-""",
-    "worst_curves_top_k": "WITH " + _CHOSEN + """,
+""")
+
+WORST_CURVES_TOP_K_SQL = ("WITH " + _CHOSEN + """,
 curves AS (SELECT DISTINCT experiment_id, mode, peptide, curve, r2 FROM chosen WHERE r2 IS NOT NULL)
 SELECT experiment_id, CAST(rk AS INTEGER) AS rank, mode, peptide, curve, r2 FROM (
   SELECT *, row_number() OVER (PARTITION BY experiment_id ORDER BY r2, peptide, curve) AS rk
   FROM curves) WHERE rk <= 10
-""",
-    "drop_invalid_points": "WITH " + ",".join([_CURRENT, _SHEET, _RATIOS, _PRECURSOR]) + ","
+""")
+
+DROP_INVALID_POINTS_SQL = ("WITH " + ",".join([_CURRENT, _SHEET, _RATIOS, _PRECURSOR]) + ","
     + _intensity_tail("prec").split("\nipts AS")[0].rstrip().rstrip(",") + """,
 pm AS (
   SELECT r.experiment_id,
@@ -815,13 +851,13 @@ SELECT g.experiment_id, g.mode, count(f.fate) AS candidates,
        count(CASE WHEN f.fate = 'kept' THEN 1 END) AS kept
 FROM grid g LEFT JOIN fates f ON g.experiment_id = f.experiment_id AND g.mode = f.mode
 GROUP BY g.experiment_id, g.mode
-""",
-})
+""")
+
 
-REPORT_SQL.update({
-    "write_calibration_csv": "SELECT experiment_id, mode, result_rows AS rows_written FROM ("
-    + REPORT_SQL["calibrate_auto"] + ") WHERE result_rows > 0",
-    "ingest_transitions": """
+WRITE_CALIBRATION_CSV_SQL = ("SELECT experiment_id, mode, result_rows AS rows_written FROM ("
+    + CALIBRATE_AUTO_SQL + ") WHERE result_rows > 0")
+
+INGEST_TRANSITIONS_SQL = """
 SELECT experiment_id, row_pos, peptide, protein, replicate, precursor_mz, precursor_charge, product_mz,
        product_charge, fragment_ion, CASE WHEN isnan(area) THEN NULL ELSE area END AS area,
        acquired_at, loaded_at
@@ -830,23 +866,26 @@ FROM (SELECT *, row_number() OVER (PARTITION BY experiment_id, row_pos ORDER BY
       WHERE experiment_id IN (SELECT experiment_id FROM experiments)
         AND peptide IS NOT NULL AND replicate IS NOT NULL AND fragment_ion IS NOT NULL)
 WHERE rn_ = 1
-""",
-    "ingest_concentration_sheets": _SHEET.join(["WITH ", ""]) + """
+"""
+
+INGEST_CONCENTRATION_SHEETS_SQL = (_SHEET.join(["WITH ", ""]) + """
 SELECT o.experiment_id, o.sheet_row, o.sheet_col, o.header, p.peptides,
        CASE WHEN o.dil_digits <> '' THEN 'D' || o.dil_digits END AS dilution,
        CASE WHEN o.day_digits <> '' THEN CAST(o.day_digits AS INTEGER) END AS day,
        o.conc AS concentration
 FROM other_cells o LEFT JOIN peps p ON o.experiment_id = p.experiment_id AND o.sheet_row = p.sheet_row
 WHERE o.dil_digits <> '' OR o.day_digits <> ''
-""",
-    "multi_protein_peptides": "WITH " + _CURRENT + """
+""")
+
+MULTI_PROTEIN_PEPTIDES_SQL = ("WITH " + _CURRENT + """
 SELECT experiment_id, peptide, list_sort(list(DISTINCT protein) FILTER (WHERE protein IS NOT NULL))
          AS proteins,
        count(*) AS n_rows, count(*) - count(protein) AS null_protein_rows
 FROM cur WHERE peptide IS NOT NULL GROUP BY experiment_id, peptide
 HAVING count(DISTINCT protein) >= 2
-""",
-    "cross_experiment_slope_drift": _FITS_UNGATED + """,
+""")
+
+CROSS_EXPERIMENT_SLOPE_DRIFT_SQL = (_FITS_UNGATED + """,
 c AS (SELECT f.peptide, f.plot_cat, f.experiment_id, f.gradient, e.submitted_at
       FROM rfit f LEFT JOIN experiments e ON f.experiment_id = e.experiment_id
       WHERE isfinite(f.gradient))
@@ -856,5 +895,4 @@ SELECT peptide, plot_cat, count(DISTINCT experiment_id) AS n_experiments,
        arg_min(gradient, (submitted_at, experiment_id)) AS first_gradient,
        arg_max(gradient, (submitted_at, -experiment_id)) AS last_gradient
 FROM c GROUP BY peptide, plot_cat HAVING count(DISTINCT experiment_id) >= 2
-""",
-})
+""")

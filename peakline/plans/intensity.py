@@ -61,7 +61,7 @@ def intensity_result(transitions: DataFrame, sheet_cells: DataFrame, deduplicate
     points = intensity_points(transitions, sheet_cells, deduplicated, pool_unlabelled, staged,
                               pool_eligible)
     fits = fit_intensity_curves(points)
-    curve = fits.select(*INTENSITY_CURVE_KEY, "r2", "intercept", "slope", *intensity_qc_columns())
+    curve = fits.select(*INTENSITY_CURVE_KEY, "n_points", "r2", "intercept", "slope", *intensity_qc_columns())
     return points.join(curve, list(INTENSITY_CURVE_KEY), "left")
 
 

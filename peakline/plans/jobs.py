@@ -2,7 +2,8 @@
 job's result as a lazy DataFrame.
 
 Every job takes ``(spark, folder)``, where ``folder`` holds
-``transitions.parquet``, ``sheet_cells.parquet`` and ``experiments.parquet``.
+``transitions.parquet``, ``sheet_cells.parquet`` and ``experiments.parquet``;
+jobs on CSV files read their lines from ``export_lines.parquet`` and ``sheet_lines.parquet``.
 The functions are thin: they read with declared schemas and call the
 DataFrame operators of :mod:`peakline.operators` and :mod:`peakline.plans`.
 """
@@ -16,9 +17,10 @@ from peakline.operators import annotate, audits, intensities, pairs, profile, qc
 from peakline.operators.current import current_rows, staged_current_rows
 from peakline.operators.curves import fit_intensity_curves, fit_ratio_curves, label_ratio_points
 from peakline.operators.joins import join_intensity_concentrations, join_ratio_concentrations
-from peakline.plans import auto, intensity, paired, reports
+from peakline.plans import auto, files, intensity, paired, reports, samples
 from peakline.session import stage_table, work_path
 from peakline.sources import ingest
+from peakline.sources.files import read_export_files, read_sheet_files, unusable_sheets
 from peakline.sources.tables import read_table
 
 
@@ -207,6 +209,38 @@ def ingest_concentration_sheets_job(spark: SparkSession, folder: str) -> DataFra
     return written.long
 
 
+def read_export_files_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Typed rows of all CSV exports, with a quarantine of unreadable lines written beside."""
+    read = read_export_files(read_table(spark, folder, "export_lines"))
+    read.quarantine.write.parquet(work_path(spark, "export-quarantine"))
+    return read.rows
+
+
+def read_sheet_files_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Cells of all CSV sheets; unreadable lines and unusable sheets are written beside."""
+    lines = read_table(spark, folder, "sheet_lines")
+    read = read_sheet_files(lines)
+    read.quarantine.write.parquet(work_path(spark, "sheet-quarantine"))
+    unusable_sheets(lines).write.parquet(work_path(spark, "unusable-sheets"))
+    return read.rows
+
+
+# --- calibration from files --------------------------------------------------------
+
+def calibrate_files_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Curves of every registered experiment from its CSV files; full results are written beside."""
+    return files.calibrate_files(_e(spark, folder), read_table(spark, folder, "export_lines"),
+                                 read_table(spark, folder, "sheet_lines"),
+                                 work_path(spark, "file-calibration"))
+
+
+def reexport_curve_changes_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Curves that newly exported files would change against the loaded data."""
+    return files.reexport_curve_changes(_e(spark, folder), _t(spark, folder), _s(spark, folder),
+                                        read_table(spark, folder, "export_lines"),
+                                        read_table(spark, folder, "sheet_lines"))
+
+
 # --- audits and sketches -----------------------------------------------------------
 
 def dedupe_transition_loads_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -323,3 +357,18 @@ def quantify_unknown_replicates_job(spark: SparkSession, folder: str) -> DataFra
 
 def q_test_rejection_refit_job(spark: SparkSession, folder: str) -> DataFrame:
     return reports.q_test_rejection_refit(_paired(spark, folder))
+
+
+def protein_quantities_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Protein amounts per run from the best curve of each peptide."""
+    return samples.protein_quantities(_t(spark, folder), _s(spark, folder))
+
+
+def compare_preparations_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Response and linearity of each experiment's sample preparations."""
+    return samples.compare_preparations(intensity.intensity_points(_t(spark, folder), _s(spark, folder)))
+
+
+def fragment_interference_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Fragment ions that another substance disturbs in a run."""
+    return samples.fragment_interference(_t(spark, folder))

@@ -1,8 +1,9 @@
-"""Declared schemas and readers for the three input tables.
+"""Declared schemas and readers for the input tables.
 
 ``experiments``  one row per registered experiment.
 ``transitions``  one row per exported peak area, as loaded (repeats included).
 ``sheet_cells``  one row per cell of each experiment's concentration sheet.
+``export_lines`` and ``sheet_lines``  one row per text line of each experiment's CSV files.
 
 Readers always pass the declared schema, so a scan never infers types and a
 column of the wrong type fails loudly instead of being silently re-typed.
@@ -48,10 +49,18 @@ SHEET_CELLS_SCHEMA = StructType([
     StructField("value", StringType()),
 ])
 
+LINES_SCHEMA = StructType([
+    StructField("experiment_id", LongType()),
+    StructField("line_no", LongType()),
+    StructField("line", StringType()),
+])
+
 SCHEMAS = {
     "experiments": EXPERIMENTS_SCHEMA,
     "transitions": TRANSITIONS_SCHEMA,
     "sheet_cells": SHEET_CELLS_SCHEMA,
+    "export_lines": LINES_SCHEMA,
+    "sheet_lines": LINES_SCHEMA,
 }
 
 
