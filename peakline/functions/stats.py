@@ -69,22 +69,13 @@ def fit_lines(points: DataFrame, keys: Sequence[str], x: str, y: str, slope_name
     return stats.select(*keys, *line_fit_columns(slope_name))
 
 
-def spread_aggs(value: str, name: str, std_prefix: str, cv_prefix: str,
-                std_below_two: str) -> list[Column]:
-    """Mean, population standard deviation and signed coefficient of variation
-    of the finite values of a column.
-
-    ``std_below_two`` is ``"null"`` (a single value has no spread) or ``"zero"``.
-    """
+def spread_aggs(value: str, name: str) -> list[Column]:
+    """Mean, population standard deviation (0 for a single value) and signed
+    coefficient of variation of the finite values of a column."""
     v = finite_or_null(value)
-    mean = F.avg(v)
-    cnt = F.count(v)
-    if std_below_two == "null":
-        std = F.when(cnt > 1, F.stddev_pop(v))
-    else:
-        std = F.when(cnt > 0, F.stddev_pop(v))
-    cv = F.when((mean != 0) & std.isNotNull(), std / mean)
-    return [mean.alias(f"mean_{name}"), std.alias(f"{std_prefix}_{name}"), cv.alias(f"{cv_prefix}_{name}")]
+    mean, std = F.avg(v), F.stddev_pop(v)
+    return [mean.alias(f"mean_{name}"), std.alias(f"std_{name}"),
+            F.when(mean != 0, std / mean).alias(f"cv_{name}")]
 
 
 def dixon_q_table(values: DataFrame, keys: Sequence[str], value: str) -> DataFrame:

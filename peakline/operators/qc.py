@@ -1,11 +1,10 @@
 """Quality control of fitted curves.
 
 Paired QC compares the fragment curves of a peptide's QC group
-(``fit_param_grp``: peptide plus the second and third replicate tokens). It runs
-over point rows, each carrying its curve's fit, so curves are weighted by their
-number of points. Mean and population standard deviation are partial
-aggregates; Dixon's Q works on distinct values per group (see
-:func:`peakline.functions.stats.dixon_q_table`).
+(``fit_param_grp``: peptide plus the second and third replicate tokens). A curve
+counts once per point it has in the group. All points of a curve share its fit, so
+the QC runs over a table of one row per group and curve, and no window holds more
+than the fragments of one peptide.
 
 Single-mode QC groups by the curve itself, so its means equal the fit and its
 spread is zero; it is computed from the one-row-per-curve fit table rather than
@@ -14,7 +13,7 @@ by re-reading the points.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from peakline.functions import columns as C
@@ -45,26 +44,37 @@ def dixon_q(fitted_points: DataFrame, value: str = "gradient") -> DataFrame:
                     F.coalesce(F.col("q_left"), F.lit(0.0)).alias("q_left")))
 
 
-def ratio_fit_qc(fitted_points: DataFrame) -> DataFrame:
-    """Per QC group, for gradient, intercept and r2 on finite values: mean,
-    population std (null below two values), signed CV (null at mean 0) and the
-    right-side Dixon Q (0 below two values or at zero range)."""
-    aggs = []
+def with_ratio_qc(curves: DataFrame) -> DataFrame:
+    """Curves (one row per QC group and curve, with its ``weight`` in points there)
+    and the QC of their group.
+
+    For gradient, intercept and r2 on finite values: mean, population std (null
+    below two points), signed CV (null at mean 0) and the right-side Dixon Q (0
+    below two points or at zero range).
+    """
+    group = Window.partitionBy(*QC_KEY)
+    first, second = {}, {}
     for name, column in RATIO_QC_PARAMS:
-        aggs += spread_aggs(column, name, "stdv", "cov", std_below_two="null")
-    spread = fitted_points.groupBy(*QC_KEY).agg(*aggs)
-    # The three parameters are stacked so that one Q computation serves all.
-    stacked = fitted_points.select(*QC_KEY, F.explode(F.array(*[
-        F.struct(F.lit(name).alias("param"), F.col(column).cast("double").alias("value"))
-        for name, column in RATIO_QC_PARAMS])).alias("_p")).select(*QC_KEY, "_p.param", "_p.value")
-    q = dixon_q_table(stacked, (*QC_KEY, "param"), "value")
-    q_wide = q.groupBy(*QC_KEY).agg(*[
-        F.max(F.when(F.col("param") == name, F.col("q_right"))).alias(f"qtest_{name}")
-        for name, _ in RATIO_QC_PARAMS])
-    out = spread.join(q_wide, list(QC_KEY), "left")
-    return out.select(*QC_KEY, *[
-        F.coalesce(F.col(c), F.lit(0.0)).alias(c) if c.startswith("qtest_") else F.col(c)
-        for c in RATIO_QC_COLUMNS])
+        v, weight = C.finite_or_null(column), F.col("weight")
+        n = F.sum(F.when(v.isNotNull(), weight)).over(group)
+        first |= {f"_n_{name}": n, f"_low_{name}": F.min(v).over(group), f"_high_{name}": F.max(v).over(group),
+                  f"_mean_{name}": F.sum(v * weight).over(group) / n}
+        low, high, mean = (F.col(f"_{stat}_{name}") for stat in ("low", "high", "mean"))
+        second |= {f"_squares_{name}": F.sum((v - mean) * (v - mean) * weight).over(group),
+                   f"_next_{name}": F.max(F.when(v < high, v)).over(group),
+                   f"_at_high_{name}": F.sum(F.when(v == high, weight)).over(group)}
+    stats = []
+    for name, _ in RATIO_QC_PARAMS:
+        n, low, high, squares, following, at_high = (
+            F.col(f"_{stat}_{name}") for stat in ("n", "low", "high", "squares", "next", "at_high"))
+        same = low == high
+        mean = F.when(same, high).otherwise(F.col(f"_mean_{name}"))
+        std = F.when(n > 1, F.when(same, F.lit(0.0)).otherwise(F.sqrt(squares / n)))
+        q = F.when((n > 1) & ~same & (at_high == 1), (high - following) / (high - low))
+        stats += [mean.alias(f"mean_{name}"), std.alias(f"stdv_{name}"),
+                  F.when(mean != 0, std / mean).alias(f"cov_{name}"),
+                  F.coalesce(q, F.lit(0.0)).alias(f"qtest_{name}")]
+    return curves.withColumns(first).withColumns(second).select(*curves.columns, *stats)
 
 
 def intensity_qc_columns() -> list:
@@ -84,6 +94,6 @@ def intensity_fit_qc(fitted_points: DataFrame) -> DataFrame:
     population std (0 for one value) and CV of r2, slope and intercept."""
     aggs = []
     for name, column in INTENSITY_QC_PARAMS:
-        aggs += spread_aggs(column, name, "std", "cv", std_below_two="zero")
+        aggs += spread_aggs(column, name)
     return (fitted_points.groupBy("experiment_id", "peptide", "regression_category").agg(*aggs)
             .select("experiment_id", "peptide", "regression_category", *INTENSITY_QC_COLUMNS))

@@ -143,7 +143,7 @@ def dixon_q_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def ratio_fit_qc_job(spark: SparkSession, folder: str) -> DataFrame:
     result = paired.paired_result(_t(spark, folder), _s(spark, folder))
-    return qc.ratio_fit_qc(result.select(*qc.QC_KEY, "gradient", "intercept", "r2"))
+    return result.select(*qc.QC_KEY, *qc.RATIO_QC_COLUMNS).distinct()
 
 
 def intensity_fit_qc_job(spark: SparkSession, folder: str) -> DataFrame:

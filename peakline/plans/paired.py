@@ -6,11 +6,11 @@ Plan, all lazy and built from DataFrame operators:
 2. complete pairs and their heavy/light ratios, one shuffle on the pair key;
 3. join to the sheet's unit-bearing dilution columns, drop unusable points;
 4. curve labels, one least-squares line per (experiment, peptide, plot_cat);
-5. fit joined back to its points; QC per (experiment, peptide, fit_param_grp)
-   over point rows, joined back.
+5. QC per (experiment, peptide, fit_param_grp) over the fitted curves, weighted by
+   their points; fits and QC joined to the points at once.
 
-Fits and QC are partial aggregates that shrink to one row per curve or group
-before their shuffle; the join-backs broadcast those small tables when Spark's
+Fits and curve weights are partial aggregates that shrink to one row per curve
+before their shuffle; the join to the points broadcasts that small table when Spark's
 size checks allow, so the point rows themselves are shuffled only once.
 """
 
@@ -24,7 +24,7 @@ from peakline.operators.curves import RATIO_CURVE_KEY, fit_ratio_curves, label_r
 from peakline.operators.joins import join_ratio_concentrations
 from peakline.operators.pairs import isotope_area_ratios
 from peakline.operators.profile import detect_isotope_pairs
-from peakline.operators.qc import QC_KEY, RATIO_QC_COLUMNS, ratio_fit_qc
+from peakline.operators.qc import QC_KEY, RATIO_QC_COLUMNS, with_ratio_qc
 from peakline.operators.sheets import unpivot_dilutions
 from peakline.session import stage_table
 
@@ -45,10 +45,11 @@ def paired_points(transitions: DataFrame, sheet_cells: DataFrame,
     return label_ratio_points(points)
 
 
-def fitted_paired_points(points: DataFrame) -> DataFrame:
-    """Points with their curve's fit (gradient, intercept, r2, n_points)."""
-    fits = fit_ratio_curves(points)
-    return points.join(fits, list(RATIO_CURVE_KEY), "left")
+def fitted_paired_curves(points: DataFrame) -> DataFrame:
+    """One row per QC group and curve: the curve's fit and its group's QC."""
+    weights = points.groupBy(*QC_KEY, "plot_cat").agg(F.count(F.lit(1)).alias("weight"))
+    curves = weights.join(fit_ratio_curves(points), list(RATIO_CURVE_KEY))
+    return with_ratio_qc(curves).drop("weight")
 
 
 PAIRED_INPUT_COLUMNS = ("experiment_id", "row_pos", "peptide", "replicate", "precursor_mz",
@@ -75,8 +76,7 @@ def paired_result(transitions: DataFrame, sheet_cells: DataFrame,
     points = paired_points(cur, sheet_cells, deduplicated=True)
     if staged:
         points = stage_table(points, "paired-points")
-    fitted = fitted_paired_points(points)
-    result = fitted.join(ratio_fit_qc(fitted), list(QC_KEY), "left")
+    result = points.join(fitted_paired_curves(points), [*QC_KEY, "plot_cat"], "left")
     return result.withColumnRenamed("replicate_norm", "replicate")
 
 
