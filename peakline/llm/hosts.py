@@ -14,6 +14,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from peakline.llm.rows import checkpointed
+
 #: Host and path prefix with the verdict on all urls they fit.
 RULES = {
     "com/": "allow",
@@ -85,7 +87,9 @@ def host_reputation(outcomes: DataFrame) -> DataFrame:
     hosts = outcomes.filter("host is not null and good is not null").groupBy("host").agg(
         F.sum(F.col("good").cast("long")).alias("good"), F.count("*").alias("seen")
     )
-    hosts = hosts.withColumn("domain", _level(F.col("host"), 2)).withColumn("suffix", _level(F.col("host"), 1))
+    hosts = checkpointed(
+        hosts.withColumn("domain", _level(F.col("host"), 2)).withColumn("suffix", _level(F.col("host"), 1))
+    )
     total = hosts.agg(F.sum("good"), F.sum("seen")).first()
     mean = (total[0] + 1) / (total[1] + 2) if total[1] else 0.5
     both = [F.sum("good").alias("good"), F.sum("seen").alias("seen")]
@@ -124,12 +128,15 @@ def judge_urls(
     domain, suffix = _level(F.col("host"), 2), _level(F.col("host"), 1)
     means = known.withColumn("domain", domain).groupBy("domain").agg(F.avg("high").alias("domain_high"))
     tops = known.withColumn("suffix", suffix).groupBy("suffix").agg(F.avg("high").alias("suffix_high"))
-    judged = (
-        judged.withColumn("domain", domain).withColumn("suffix", suffix)
+    # One row a host, written first, so that Spark can split the join at a host with very many pages.
+    hosts = checkpointed(
+        judged.select("host").distinct()
+        .withColumn("domain", domain).withColumn("suffix", suffix)
         .join(known.select("host", "high", "share"), "host", "left")
         .join(means, "domain", "left")
         .join(tops, "suffix", "left")
+        .select("host", "share", F.coalesce("high", "domain_high", "suffix_high", F.lit(1.0)).alias("bound"))
     )
-    bound = F.coalesce("high", "domain_high", "suffix_high", F.lit(1.0))
-    verdict = F.coalesce("by_rule", F.when(bound < least_share, "block").otherwise("allow"))
+    judged = judged.join(hosts, "host", "left")
+    verdict = F.coalesce("by_rule", F.when(F.col("bound") < least_share, "block").otherwise("allow"))
     return judged.select("page_id", "host", "path", "rule", verdict.alias("verdict"), "share")
