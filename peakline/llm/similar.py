@@ -9,7 +9,7 @@ group is what links connect. Equal sets are one node, however many copies there
 2. Within a block, inverted lists give the exact links (``overlap``).
 3. A block too large for one task is dealt out in parts, each with the block's *hub*, a set of
    its most shared key. What links to the hub is connected across parts. Only the sets that do
-   not are searched for in the other parts.
+   not are searched for in the other parts, some at a time, so that no task holds them all.
 """
 
 from __future__ import annotations
@@ -178,19 +178,27 @@ def near_duplicate_groups(
     )
     sets = join_rows(texts, lenders).mapInArrow(_sets(width), "block long, parts long, set long, shingles binary")
     own_part = F.pmod(F.xxhash64("set"), F.col("parts"))
-    every_part = F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1))
-    dealt = sets.filter("set != block").withColumn("part", own_part).union(
-        sets.filter("set = block").withColumn("part", every_part)
-    )
+    every_part = F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)
+    dealt = sets.withColumn("part", F.explode(F.when(F.col("set") == F.col("block"), every_part).otherwise(F.array(own_part))))
     links = checkpointed(_links(dealt.withColumn("asks", F.lit(False)), percent))
-    apart = links.filter("parts > 1 and linked != block").select("set").distinct()
+    apart = links.filter("parts > 1 and linked != block").select("block", "set").distinct()
     edges = links.select("set", "linked")
     if not apart.isEmpty():
-        asking = sets.join(apart, "set").withColumn("part", every_part).withColumn("asks", F.lit(True))
-        others = sets.filter("parts > 1").join(apart, "set", "left_anti").withColumn("part", own_part)
-        edges = edges.union(
-            _links(asking.union(others.withColumn("asks", F.lit(False))), percent).select("set", "linked")
+        # A block may have any number of them, so they ask in turns: each turn's sets meet each part.
+        turns = checkpointed(apart.groupBy("block").agg(F.ceil(F.count("*") / PART_SETS).alias("turns")))
+        asking = apart.select("set", F.lit(True).alias("asks"))
+        own_turn = F.pmod(F.xxhash64("set", F.lit(1)), F.col("turns"))
+        asked = F.transform(
+            F.sequence(F.lit(0).cast("long"), F.col("turns") - 1),
+            lambda turn: F.struct((turn * F.col("parts") + own_part).alias("part"), F.lit(False).alias("asks")),
+        )
+        asks = F.transform(
+            every_part, lambda part: F.struct((own_turn * F.col("parts") + part).alias("part"), F.lit(True).alias("asks"))
+        )
+        met = sets.join(turns, "block").join(asking, "set", "left").select(
+            "block", "parts", "set", "shingles", F.inline(F.when(F.col("asks"), F.concat(asked, asks)).otherwise(asked))
         )
+        edges = edges.union(_links(met, percent).select("set", "linked"))
     groups = connected_components(edges).toDF("set", "component")
     placed = signed.join(groups, "set", "left").select(
         "doc_id", "version", "n_shingles", F.coalesce("component", "set").alias("component")
