@@ -12,7 +12,7 @@ import argparse
 
 from peakline import __version__
 from peakline.plans.auto import run_auto, write_calibration_csv
-from peakline.session import build_session
+from peakline.session import build_session, staged_until_written
 from peakline.sources.csv import (experiments_for, read_concentration_sheet_csv,
                                   read_transitions_csv)
 
@@ -29,8 +29,10 @@ def main(argv: list[str] | None = None) -> None:
     transitions = read_transitions_csv(spark, args.export_csv)
     sheet = read_concentration_sheet_csv(spark, args.sheet_csv)
     experiments = experiments_for(spark, 0, args.export_csv, args.sheet_csv)
-    run = run_auto(transitions, sheet, experiments)
-    for row in write_calibration_csv(run, args.output_dir).collect():
+    with staged_until_written(spark):
+        run = run_auto(transitions, sheet, experiments)
+        written = write_calibration_csv(run, args.output_dir).collect()
+    for row in written:
         print(f"mode {row['mode']}: {row['rows_written']} rows written to {args.output_dir}")
 
 

@@ -826,9 +826,9 @@ DROP_INVALID_POINTS_SQL = ("WITH " + ",".join([_CURRENT, _SHEET, _RATIOS, _PRECU
     + _intensity_tail("prec").split("\nipts AS")[0].rstrip().rstrip(",") + """,
 pm AS (
   SELECT r.experiment_id,
-         CASE WHEN d.experiment_id IS NULL THEN 'no_conc'
+         CASE WHEN d.experiment_id IS NULL OR d.heavy_conc IS NULL OR isnan(d.heavy_conc) THEN 'no_conc'
               WHEN r.area_ratio IS NULL OR isnan(r.area_ratio) OR r.area_min IS NULL OR r.area_max IS NULL
-                   OR d.peptides IS NULL OR d.heavy_conc IS NULL OR isnan(d.heavy_conc) THEN 'null_value'
+                   OR d.peptides IS NULL THEN 'null_value'
               WHEN abs(r.area_ratio) = CAST('Infinity' AS DOUBLE) THEN 'infinite'
               ELSE 'kept' END AS fate
   FROM ratios r LEFT JOIN dil d ON r.experiment_id = d.experiment_id

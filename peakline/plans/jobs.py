@@ -168,8 +168,8 @@ def profile_dataset_job(spark: SparkSession, folder: str) -> DataFrame:
 # --- routing, summaries and outputs ------------------------------------------------
 
 def _auto_run(spark: SparkSession, folder: str) -> auto.AutoRun:
-    run = auto.run_auto(_t(spark, folder), _s(spark, folder), _e(spark, folder))
-    return auto.write_auto_results(run, work_path(spark, "calibration-results"))
+    return auto.written_run(_t(spark, folder), _s(spark, folder), _e(spark, folder),
+                            work_path(spark, "calibration-results"))
 
 
 def calibrate_auto_job(spark: SparkSession, folder: str) -> DataFrame:

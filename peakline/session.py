@@ -4,6 +4,9 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -79,6 +82,27 @@ def work_path(spark: SparkSession, name: str) -> str:
     return f"{base}/peakline/{name}-{uuid.uuid4().hex[:12]}"
 
 
+_staged: ContextVar[list[str] | None] = ContextVar("staged", default=None)
+
+
+@contextmanager
+def staged_until_written(spark: SparkSession) -> Iterator[None]:
+    """Removes the tables staged within the block when it ends.
+
+    For jobs that write their results within the block. What they return must
+    read those results, not a staged table.
+    """
+    paths: list[str] = []
+    outer = _staged.set(paths)
+    try:
+        yield
+    finally:
+        _staged.reset(outer)
+        for path in paths:
+            folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+            folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
+
+
 def stage_table(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` once as a Parquet table under the checkpoint folder and
     return a DataFrame reading it back.
@@ -86,10 +110,13 @@ def stage_table(df: DataFrame, name: str) -> DataFrame:
     Used where a plan would otherwise recompute a shared intermediate (it feeds
     an aggregate and is joined back to that aggregate's result). The written
     table cuts the lineage, survives the loss of executors, and its re-reads
-    get column pruning and filter pushdown.
+    get column pruning and filter pushdown. It stays until the end of the
+    :func:`staged_until_written` block around the call, if there is one.
     """
     spark = df.sparkSession
     path = work_path(spark, name)
+    if (staged := _staged.get()) is not None:
+        staged.append(path)
     df.write.mode("errorifexists").parquet(path)
     return spark.read.schema(df.schema).parquet(path)
 
