@@ -37,8 +37,8 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> Da
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The first document of each group of near-duplicates."""
-    groups = near_duplicate_groups(docs)
+    """The first document of each group of near-duplicates, which share four fifths of their runs of five words."""
+    groups = near_duplicate_groups(docs, width=5, percent=80)
     first = groups.groupBy(F.coalesce("component", F.xxhash64("doc_id", "version")).alias("group")).agg(
         F.min(F.struct("doc_id", "version")).alias("row")
     )

@@ -3,9 +3,10 @@
 Two documents link when the Jaccard similarity of their shingle sets reaches a threshold, and a
 group is what links connect. Equal sets are one node, however many copies there are.
 
-1. Each set gets 40 keys of six MinHash values. Sets with a similarity of 0.85 or more share none
-   of them with a chance of 6 in a billion. Sets that share a key, directly or through others,
-   form a *block*; blocks are cheap to find, as only numbers are shuffled.
+1. Each set gets keys of six MinHash values, as many as it takes for sets at the threshold to share
+   none of them with a chance of under 7 in a billion: 40 keys at 0.85, 62 at 0.8. Sets that share a
+   key, directly or through others, form a *block*; blocks are cheap to find, as only numbers are
+   shuffled.
 2. Within a block, inverted lists give the exact links (``overlap``).
 3. A block too large for one task is dealt out in parts, each with the block's *hub*, a set of
    its most shared key. What links to the hub is connected across parts. Only the sets that do
@@ -14,6 +15,7 @@ group is what links connect. Equal sets are one node, however many copies there
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -26,7 +28,9 @@ from peakline.llm.overlap import linked_groups
 from peakline.llm.rows import checkpointed, id_type, join_rows, keyed_texts, sorted_groups
 from peakline.llm.words import Texts, chunks, hash_runs, hash_spans, mix, run_starts, split_words
 
-KEYS, VALUES_PER_KEY = 40, 6
+VALUES_PER_KEY = 6
+#: Highest chance that two sets at the threshold share no key.
+MISSED = 7e-9
 #: Sets of a block that one task searches at once.
 PART_SETS = 2_000
 
@@ -56,29 +60,35 @@ def _shingles(texts: Texts, width: int) -> tuple[np.ndarray, np.ndarray]:
     return shingles[fresh], np.searchsorted(row[fresh], np.arange(len(count) + 1))
 
 
-def _signatures(width: int):
+def key_count(percent: int) -> int:
+    """Keys a set needs so that links at the threshold are missed with a chance of MISSED at most."""
+    same = min(percent / 100, 0.99) ** VALUES_PER_KEY
+    return math.ceil(math.log(MISSED) / math.log1p(-same))
+
+
+def _signatures(width: int, n_keys: int):
     random = np.random.default_rng(85)
-    factors = random.integers(0, 1 << 31, KEYS * VALUES_PER_KEY).astype(np.uint32) * np.uint32(2) + np.uint32(1)
-    shifts = random.integers(0, 1 << 32, KEYS * VALUES_PER_KEY).astype(np.uint32)
+    factors = random.integers(0, 1 << 31, n_keys * VALUES_PER_KEY).astype(np.uint32) * np.uint32(2) + np.uint32(1)
+    shifts = random.integers(0, 1 << 32, n_keys * VALUES_PER_KEY).astype(np.uint32)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, texts in chunks(batches, "text", 1 << 20):
             shingles, offsets = _shingles(texts, width)
             full = np.flatnonzero(np.diff(offsets))
             at = offsets[full]
-            keys = np.zeros((len(full), KEYS), np.uint64)
+            keys = np.zeros((len(full), n_keys), np.uint64)
             names = np.zeros(rows.num_rows, np.int64)
             if len(full):
                 names[full] = np.add.reduceat(mix(shingles + np.uint64(7)), at).view(np.int64)
                 small = (mix(shingles) >> np.uint64(32)).astype(np.uint32)
-                for i in range(KEYS * VALUES_PER_KEY):
+                for i in range(n_keys * VALUES_PER_KEY):
                     value = small * factors[i] + shifts[i]
                     value ^= value >> np.uint32(15)
                     value *= np.uint32(0x2C1B3C6D)
                     key = keys[:, i // VALUES_PER_KEY]
                     keys[:, i // VALUES_PER_KEY] = mix(key + np.minimum.reduceat(value, at) + np.uint64(i))
             lists = pa.ListArray.from_arrays(
-                np.r_[0, np.cumsum(np.diff(offsets) > 0)].astype(np.int32) * KEYS, pa.array(keys.ravel().view(np.int64))
+                np.r_[0, np.cumsum(np.diff(offsets) > 0)].astype(np.int32) * n_keys, pa.array(keys.ravel().view(np.int64))
             )
             yield pa.RecordBatch.from_arrays(
                 [
@@ -156,7 +166,7 @@ def near_duplicate_groups(
     texts = keyed_texts(documents, id_col, text_col)
     signed = checkpointed(
         texts.mapInArrow(
-            _signatures(width),
+            _signatures(width, key_count(percent)),
             f"doc_id {id_type(texts)}, version long, n_shingles long, set long, keys array<long>",
         )
     )

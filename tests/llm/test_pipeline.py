@@ -32,6 +32,16 @@ def test_each_stage_takes_effect(spark, tmp_path):
     assert {r.doc_id for r in packed} == left[3] and len(packed) == len(left[3])
 
 
+def test_copies_with_a_few_changed_words_are_one_group(spark, tmp_path):
+    # An invented text and its copy with two words changed: 0.81 alike in runs of five words.
+    words = [f"w{i}" for i in range(100)]
+    edited = ["x" if i in (30, 60) else w for i, w in enumerate(words)]
+    rows = [(i, " ".join(t), "en", "src", 0) for i, t in enumerate([words, edited, words[::-1]])]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars int")
+    kept = corpus_pipeline.keep_one_of_each_group(spark, docs, str(tmp_path))
+    assert {r.doc_id for r in kept.collect()} == {0, 2}
+
+
 def test_empty_tables(spark, tmp_path):
     empty = spark.createDataFrame([], "doc_id long, text string, lang string, source string, n_chars int")
     empty.write.parquet(f"{tmp_path}/documents.parquet")

@@ -83,3 +83,10 @@ def test_components_of_paths_stars_and_pairs(spark):
     got = dict(connected_components(spark.createDataFrame(edges, "a long, b long")).collect())
     want = {i: 100 for i in path} | {i: 7 for i in range(7, 30)} | {2: 2, 3: 2}
     assert got == want
+
+
+def test_keys_grow_as_the_threshold_falls():
+    assert [similar.key_count(p) for p in (85, 80)] == [40, 62]
+    for percent in (60, 80, 85, 95):
+        assert (1 - (percent / 100) ** similar.VALUES_PER_KEY) ** similar.key_count(percent) <= similar.MISSED
+    assert similar.key_count(100) > 0
