@@ -1,74 +1,43 @@
 """Removal of runs of lines that stand in several documents.
 
-Every text is cut into chunks of lines. Whether a chunk ends after a line depends on a rolling
-hash of that line and the one before it, so the same lines are cut in the same places wherever
-they stand, and lines put in before them shift no cut. Chunks of two lines or more that repeat
-anywhere go, but for the first copy. Hashes only nominate chunks; their bytes decide.
+Every two neighbouring lines are compared with all others, wherever they stand. A run of lines
+that occurs again is made up of such pairs, so it goes from its first line to its last, however short it
+is and whatever stands around it. Pairs are known by the SHA-256 digest of their bytes, for which
+no two different texts with the same value are known; so no text has to be shuffled to be compared.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from hashlib import sha256
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from peakline.llm.rows import checkpointed, id_type, join_rows, keyed_texts
-from peakline.llm.words import Texts, chunks, hash_runs, hash_spans, mix, split_words
-
-#: One in so many lines ends a chunk.
-LINES_PER_CUT = 3
+from peakline.llm.words import Texts, chunks, split_words
 
 _IN_LINE = np.arange(256) != 10
 
 
-def line_chunks(texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """(row, start, end, lines) of each chunk in text order; blank lines belong to the chunk before."""
+def line_pairs(texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(row, start, end) of each two neighbouring lines of a text; blank lines between them belong to the pair."""
     lines = split_words(texts, _IN_LINE)
-    if not len(lines.start):
-        return (np.zeros(0, np.int64),) * 4
-    hashes = hash_spans(texts.data, lines.start, lines.end)
-    pair = np.r_[mix(hashes[:1]), hash_runs(hashes, 2)]
     row = lines.rows
-    last = np.r_[row[1:] != row[:-1], True]
-    first = np.r_[True, last[:-1]]
-    ends = last | ((pair % np.uint64(LINES_PER_CUT) == 0) & ~first)
-    stop = np.flatnonzero(ends)
-    begin = np.r_[0, stop[:-1] + 1]
-    return row[stop], lines.start[begin], lines.end[stop], stop - begin + 1
+    first = np.flatnonzero(row[1:] == row[:-1])
+    return row[first], lines.start[first], lines.end[first + 1]
 
 
-def _hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for rows, texts in chunks(batches, "text"):
-        row, start, end, lines = line_chunks(texts)
-        many = lines > 1
-        at = start - texts.offsets[row]
-        own = rows.select(["doc_id", "version"]).take(pa.array(row[many]))
-        key = hash_spans(texts.data, start[many], end[many])
-        yield pa.RecordBatch.from_arrays(
-            [*own.columns, *(pa.array(x[many].astype(np.int64)) for x in (at, end - start)), pa.array(key.view(np.int64))],
-            names=["doc_id", "version", "at", "size", "key"],
-        )
-
-
-def _lent(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The bytes of the listed chunks."""
-    listed = (b.filter(pc.is_valid(b.column("spans"))) for b in batches)
-    for rows, texts in chunks(listed, "text"):
-        row, at, size, text = [], [], [], []
-        for i, spans in enumerate(rows.column("spans").to_pylist()):
-            own = texts.text(i)
-            for s in spans:
-                row.append(i)
-                at.append(s["at"])
-                size.append(s["size"])
-                text.append(own[s["at"] : s["at"] + s["size"]])
-        own = rows.select(["doc_id", "version"]).take(pa.array(row, pa.int64()))
+        row, start, end = line_pairs(texts)
+        data = texts.data.tobytes()
+        digests = [sha256(data[a:b]).digest() for a, b in zip(start.tolist(), end.tolist(), strict=True)]
+        own = rows.select(["doc_id", "version"]).take(pa.array(row))
         yield pa.RecordBatch.from_arrays(
-            [*own.columns, pa.array(at, pa.int64()), pa.array(size, pa.int64()), pa.array(text, pa.binary())],
+            [*own.columns, pa.array(start - texts.offsets[row]), pa.array(end - start), pa.array(digests, pa.binary())],
             names=["doc_id", "version", "at", "size", "lines"],
         )
 
@@ -77,13 +46,18 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for rows, texts in chunks(batches, "text"):
         kept, removed = [], []
         for i, spans in enumerate(rows.column("spans").to_pylist()):
+            runs: list[list[int]] = []
+            for at, end in sorted((s["at"], s["at"] + s["size"]) for s in spans or []):
+                if runs and at < runs[-1][1]:
+                    runs[-1][1] = end
+                else:
+                    runs.append([at, end])
             own, parts, done = texts.text(i), [], 0
-            for s in sorted(spans or [], key=lambda s: s["at"]):
-                parts.append(own[done : s["at"]])
-                done = s["at"] + s["size"]
-                done += own[done : done + 1] == b"\n"
+            for at, end in runs:
+                parts.append(own[done:at])
+                done = end + (own[end : end + 1] == b"\n")
             kept.append(b"".join([*parts, own[done:]]))
-            removed.append(len(spans or []))
+            removed.append(len(runs))
         carried = [c for c in rows.schema.names if c == "carried"]
         yield pa.RecordBatch.from_arrays(
             [
@@ -100,28 +74,28 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def remove_repeated_lines(
     documents: DataFrame, id_col: str = "doc_id", text_col: str = "text", carried: tuple[str, ...] = ()
 ) -> DataFrame:
-    """(doc_id, version, n_removed, kept): texts without chunks of lines that an earlier document has.
+    """(doc_id, version, n_removed, kept): texts without runs of two lines or more that stand earlier too.
 
-    The copy in the smallest (doc_id, version, place) stays. Rows equal in id and text are one
-    document: each of them keeps the same text. ``n_removed`` counts chunks. A null text counts
-    as empty and stays empty; an empty table gives no rows. Columns named in ``carried`` come along
-    in a struct of that name.
+    Places are ordered by (doc_id, version, place in the text), and of every line that goes, the first
+    copy stays. Within a text, a run that overlaps its own first copy is no repeat. Rows equal in id
+    and text are one document: each of them keeps the same text. ``n_removed`` counts runs. A null
+    text counts as empty and stays empty; an empty table gives no rows. Columns named in
+    ``carried`` come along in a struct of that name.
     """
     texts = keyed_texts(documents, id_col, text_col, carried)
     rest = f", carried {texts.schema['carried'].dataType.simpleString()}" if carried else ""
     key = f"doc_id {id_type(texts)}, version long"
-    hashed = texts.mapInArrow(_hashed, f"{key}, at long, size long, key long")
-    shared = checkpointed(hashed.groupBy("key").agg(F.count("*").alias("n")).filter("n > 1").select("key"))
-    spans = F.collect_set(F.struct("at", "size")).alias("spans")
-    nominated = hashed.join(shared, "key").groupBy("doc_id", "version").agg(spans)
-    # Both joins are left joins on the same keys, so that Spark shuffles the texts once.
-    lent = checkpointed(
-        join_rows(texts, nominated, "left").mapInArrow(_lent, f"{key}, at long, size long, lines binary")
-    )
+    pairs = texts.select("doc_id", "version", "text").mapInArrow(_pairs, f"{key}, at long, size long, lines binary")
     place = F.struct("doc_id", "version", "at")
-    first = checkpointed(lent.groupBy("lines").agg(F.min(place).alias("first"), F.count("*").alias("n")).filter("n > 1"))
-    later = lent.join(first, "lines").filter(place > F.col("first")).groupBy("doc_id", "version").agg(spans)
-    return join_rows(texts, later, "left").mapInArrow(_cut, f"{key}, n_removed long, kept string{rest}")
+    first = checkpointed(pairs.groupBy("lines").agg(F.min(place).alias("first"), F.count("*").alias("n")).filter("n > 1"))
+    overlaps = (
+        F.col("doc_id").eqNullSafe(F.col("first.doc_id"))
+        & (F.col("version") == F.col("first.version"))
+        & (F.col("at") < F.col("first.at") + F.col("size"))
+    )
+    later = pairs.join(first, "lines").filter((place > F.col("first")) & ~overlaps)
+    spans = later.groupBy("doc_id", "version").agg(F.collect_set(F.struct("at", "size")).alias("spans"))
+    return join_rows(texts, spans, "left").mapInArrow(_cut, f"{key}, n_removed long, kept string{rest}")
 
 
 def deduplicated_lines(documents: DataFrame) -> DataFrame:
