@@ -33,8 +33,9 @@ def deduplicated_lines_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def judged_urls_job(spark: SparkSession, folder: str) -> DataFrame:
-    """Allow or block each page by its url and its host's reputation."""
-    return hosts.judge_urls(_table(spark, folder, "pages"))
+    """Allow or block each page by its url and its host's reputation, learned from labelled documents."""
+    pages = _table(spark, folder, "pages")
+    return hosts.judge_urls(pages, hosts.labelled_outcomes(pages, _table(spark, folder, "labels")))
 
 
 def contaminated_documents_job(spark: SparkSession, folder: str) -> DataFrame:

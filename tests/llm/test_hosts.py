@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import re
 
-from peakline.llm.hosts import RULES, host_reputation, judge_urls
+from peakline.llm.hosts import RULES, host_reputation, judge_urls, labelled_outcomes
+from peakline.llm.jobs import judged_urls_job
 
 URLS = [
     None, "", "no-scheme.com/en/", "http://", "http://Example.COM/en/1?x#y", "https://www.example.com/en/1",
@@ -44,3 +45,21 @@ def test_little_evidence_is_shrunk_to_the_domain(spark):
     outcomes = spark.createDataFrame(rows, "host string, good boolean")
     verdicts = {r.page_id: r.verdict for r in judge_urls(pages, outcomes).collect()}
     assert verdicts == {1: "block", 2: "allow", 3: "allow"}
+
+
+def test_labels_of_documents_outweigh_path_rules(spark, tmp_path):
+    # Invented pages: a rule blocks the Spanish ones of a host whose documents are good; another host's are bad.
+    urls = [f"http://fine.net/es/{i}" for i in range(40)] + [f"http://fine.net/en/{i}.html?x=1" for i in range(40, 80)]
+    urls += [f"http://poor.org/en/{i}/#top" for i in range(80, 160)]
+    spark.createDataFrame(list(enumerate(urls)), "page_id long, url string").write.parquet(f"{tmp_path}/pages.parquet")
+    labels = [(i, int(i < 80), 0) for i in range(0, 160, 2)]
+    spark.createDataFrame(labels, "doc_id long, quality int, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
+    got = {r.page_id: r.verdict for r in judged_urls_job(spark, str(tmp_path)).collect()}
+    assert got == {i: "allow" if 40 <= i < 80 else "block" for i in range(160)}
+
+
+def test_pages_without_a_labelled_document_have_no_outcome(spark):
+    urls = [None, "", "http://a.org", "http://a.org/7x", "http://a.org/x7", "http://a.org/8", "http://a.org/" + "9" * 30, "http://a.org/7?8"]
+    pages = spark.createDataFrame([(u,) for u in urls], "url string")
+    labels = spark.createDataFrame([(7, 1), (9, 0), (None, 1)], "doc_id long, quality int")
+    assert [tuple(r) for r in labelled_outcomes(pages, labels).collect()] == [("a.org", True)]
