@@ -1,10 +1,9 @@
-"""Benchmark items found in documents, by fingerprints of item-sized windows.
+"""Benchmark items found in documents, by comparing them with item-sized windows.
 
 1. Windows as long as an item are laid where a document shares a shingle with it; a window
    without a shared shingle cannot be similar.
-2. Each window and each item gets a 64-bit SimHash of its words. The fingerprint is cut into one
-   block more than the radius. Two fingerprints within the radius agree in at least one block,
-   so a join on (length, block number, block) finds every such pair.
+2. A window that reaches the similarity lacks only a few of an item's shingles. So it has one of any
+   few more, and a join on (length, shingle) with that many of each item finds every such pair.
 3. The weighted Jaccard similarity of the shingles, each as often as it occurs, decides.
 
 All steps are DataFrame operations.
@@ -18,14 +17,9 @@ from pyspark.sql import functions as F
 from peakline.llm.rows import checkpointed, join_rows, keyed_texts
 
 WIDTH = 5
-RADIUS = 15
 #: Item shingles up to this number are sent to all tasks; more are joined by a shuffle.
 BROADCAST_SHINGLES = 500_000
 
-# Of the 64-bit hashes in `words`, the majority of each bit.
-_SIMHASH = """aggregate(sequence(0, 63), 0L, (bits, b) -> bits | shiftleft(
-    if(2 * aggregate(words, 0L, (n, w) -> n + (shiftright(w, b) & 1L)) > size(words), 1L, 0L), b))"""
-
 
 def _words(text: Column) -> Column:
     """Lower-case runs of letters and digits."""
@@ -40,17 +34,6 @@ def _shingles(words: str) -> Column:
     ).cast("array<bigint>")
 
 
-def _blocks() -> Column:
-    """The fingerprint's blocks with their numbers."""
-    width = 64 // (RADIUS + 1)
-    return F.array(
-        *(
-            F.struct(F.lit(i).alias("block"), F.shiftright("bits", i * width).bitwiseAND(F.lit((1 << width) - 1)).alias("value"))
-            for i in range(RADIUS + 1)
-        )
-    )
-
-
 def _similarity(a: str, b: str) -> Column:
     """Weighted Jaccard similarity of two lists of shingles."""
     count = "size(filter({0}, x -> x = s))"
@@ -82,9 +65,7 @@ def contaminated_documents(
         .distinct()
     )
     items = checkpointed(
-        items.select(
-            "item_id", "item_shingles", F.size("own").alias("length"), F.transform("own", lambda w: F.xxhash64(w)).alias("words")
-        ).withColumn("bits", F.expr(_SIMHASH)).drop("words")
+        items.select("item_id", "item_shingles", F.size("own").alias("length"))
     )
     marks = items.select("length", F.posexplode("item_shingles").alias("place", "shingle")).distinct()
     if marks.count() <= BROADCAST_SHINGLES:
@@ -101,22 +82,18 @@ def contaminated_documents(
     windows = (
         join_rows(texts, windows)
         .select("doc_id", "version", _words(F.col("text")).alias("own"), "windows")
-        .select("doc_id", "version", F.transform("own", lambda w: F.xxhash64(w)).alias("all"), _shingles("own").alias("shingles"), "windows")
-        .select("doc_id", "version", "all", "shingles", F.explode("windows").alias("w"))
+        .select("doc_id", "version", _shingles("own").alias("shingles"), F.explode("windows").alias("w"))
         .select(
             "doc_id", "version", "w.length", "w.start",
-            F.expr("slice(all, w.start + 1, w.length)").alias("words"),
             F.expr(f"slice(shingles, w.start + 1, w.length - {WIDTH - 1})").alias("shingles"),
         )
-        .withColumn("bits", F.expr(_SIMHASH))
-        .drop("words")
     )
-    by_block = items.select("item_id", "length", "bits", "item_shingles", F.inline(_blocks()))
-    by_block = by_block.withColumnRenamed("bits", "item_bits")
+    # A window that lacks all of these shingles lacks too many to be similar.
+    needed = F.size("item_shingles") - F.floor(F.size("item_shingles") * similarity) + 1
+    some = F.slice(F.array_sort(F.array_distinct("item_shingles")), F.lit(1), needed.cast("int"))
     near = (
-        windows.select("*", F.inline(_blocks()))
-        .join(by_block, ["length", "block", "value"])
-        .filter(F.bit_count(F.col("bits").bitwiseXOR(F.col("item_bits"))) <= RADIUS)
+        windows.withColumn("shingle", F.explode(F.array_distinct("shingles")))
+        .join(items.withColumn("shingle", F.explode(some)), ["length", "shingle"])
         .withColumn("similarity", _similarity("shingles", "item_shingles"))
         .filter(F.col("similarity") >= similarity)
     )

@@ -54,6 +54,15 @@ def test_equals_comparing_all_windows(spark, monkeypatch, limit):
     assert got == pytest.approx(by_all_windows(texts, items))
 
 
+def test_items_whose_words_have_unlike_fingerprints_are_found(spark):
+    # Invented items whose SimHashes differ in more than 15 bits once the last of their 15 words is changed.
+    items = {i: [f"w{15 * i + k}" for k in range(15)] for i in (4338, 5165, 5228)}
+    docs = spark.createDataFrame([(i, " ".join([*w[:-1], "changed"])) for i, w in items.items()], "doc_id long, text string")
+    bench = spark.createDataFrame([(i, " ".join(w)) for i, w in items.items()], "item_id long, text string")
+    got = {(r.doc_id, r.item_id): r.similarity for r in contamination.contaminated_documents(docs, bench).collect()}
+    assert got == pytest.approx({(i, i): 10 / 12 for i in items})
+
+
 def test_null_ids_and_empty_tables(spark):
     text = "one two three four five six"
     docs = spark.createDataFrame([(None, text), (None, text)], "doc_id long, text string")
