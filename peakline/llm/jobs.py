@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from peakline.llm import (
+    centroids,
     contamination,
+    cutting,
     hosts,
     language_model,
     licences,
@@ -74,3 +76,13 @@ def document_quality_job(spark: SparkSession, folder: str) -> DataFrame:
 def similar_documents_job(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents that share most of their wording."""
     return similar.similar_documents(_table(spark, folder, "documents"))
+
+
+def cut_sequences_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Training sequences of 1024 tokens without padding, cut from all documents in a row."""
+    return cutting.cut_sequences(_table(spark, folder, "documents"))
+
+
+def centroid_clusters_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Clusters of the embeddings around 40 centroids."""
+    return centroids.centroid_clusters(_table(spark, folder, "embeddings"))

@@ -1,6 +1,6 @@
 """Token ids of whole texts with a public tokenizer, each distinct piece of text encoded once.
 
-The word tokenizer used here lowers case, drops white space and never joins a run of letters with
+The word tokenizer of ``PieceEncoder`` lowers case, drops white space and never joins a run of letters with
 what stands around it. So a text falls into pieces that can be encoded alone: runs of letters, and
 what lies between them. A task keeps the ids of the pieces that it has seen.
 """
@@ -46,6 +46,11 @@ class PieceEncoder:
         self.size = np.zeros(0, np.int64)
         self.ids = np.zeros(0, np.uint32)
 
+    def _split(self, texts: Texts) -> tuple[Texts, np.ndarray, np.ndarray, np.ndarray]:
+        """The texts as encoded, and the start and end of each piece with whether it can skip word splitting."""
+        lowered = texts.lowered()
+        return lowered, *_pieces(lowered)
+
     def _encode_piece(self, piece: bytes, letters_only: bool) -> list[int]:
         if letters_only:
             if not piece.isascii():
@@ -56,8 +61,7 @@ class PieceEncoder:
 
     def encode(self, texts: Texts) -> tuple[np.ndarray, np.ndarray]:
         """All ids in text order, and the offsets of each text's ids."""
-        lowered = texts.lowered()
-        start, end, plain = _pieces(lowered)
+        lowered, start, end, plain = self._split(texts)
         hashes = hash_spans(lowered.data, start, end)
         distinct, place, which = np.unique(hashes, return_index=True, return_inverse=True)
         if len(self.known) > KEPT_PIECES:
@@ -100,6 +104,38 @@ class PieceEncoder:
         return np.concatenate(parts), np.r_[0, np.cumsum([len(x) for x in parts])]
 
 
+class ByteLevelEncoder(PieceEncoder):
+    """The same for byte-level vocabularies, which keep case and white space.
+
+    Such a tokenizer joins a word with the one space before it, and nothing else across the start
+    of a run of white space or the end of a run of letters. A piece goes from one such place to the next.
+    """
+
+    def _split(self, texts: Texts) -> tuple[Texts, np.ndarray, np.ndarray, np.ndarray]:
+        data = texts.data
+        if not len(data):
+            none = np.zeros(0, np.int64)
+            return texts, none, none, np.zeros(0, bool)
+        space, letter, ascii_ = ~NOT_SPACE[data], _LETTER[data | 32] & (data < 128), data < 128
+        # Behind other characters beyond ASCII no cut is made, as they may be white space themselves.
+        narrow = ascii_.copy()
+        narrow[1:] |= data[:-1] == 0xC3
+        cut = np.zeros(len(data), bool)
+        cut[1:] = space[1:] & ~space[:-1] & narrow[:-1]
+        cut[1:] |= letter[:-1] & ascii_[1:] & ~letter[1:]
+        cut[texts.offsets[:-1][np.diff(texts.offsets) > 0]] = True
+        start = np.flatnonzero(cut)
+        end = np.append(start[1:], len(data))
+        letters_before = np.r_[0, np.cumsum(letter)]
+        other = end - start - (letters_before[end] - letters_before[start])
+        return texts, start, end, (other == 0) | ((other == 1) & (data[start] == 32) & (end - start > 1))
+
+    def _encode_piece(self, piece: bytes, letters_only: bool) -> list[int]:
+        if letters_only:
+            return [t.id for t in self.model.tokenize(charmap_decode(piece, "strict", self.letters)[0])]
+        return self.tokenizer.encode(piece.decode(), add_special_tokens=False).ids
+
+
 def _pieces(texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Start and end of each piece, and whether it holds nothing but letters.
 
