@@ -15,8 +15,10 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from peakline.llm.rows import checkpointed, id_type, join_rows, keyed_texts
+from peakline.llm.similar import near_duplicate_groups
 from peakline.llm.words import Texts, chunks, split_words
 
 _IN_LINE = np.arange(256) != 10
@@ -71,8 +73,34 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         )
 
 
+def _between_groups(texts: DataFrame, later: DataFrame) -> DataFrame:
+    """Repeated lines without those that near-duplicates share with each other.
+
+    Only documents with repeated lines are compared. One with the same text as an earlier document goes whole.
+    """
+    lenders = later.select("first.doc_id", "first.version")
+    sharing = join_rows(texts.select("doc_id", "version", "text"), later.select("doc_id", "version").union(lenders).distinct(), "left_semi")
+    groups = checkpointed(near_duplicate_groups(sharing, width=5, percent=80).select("doc_id", "version", "component").distinct())
+    lender = groups.select(*(F.col(c).alias(f"lender_{c}") for c in groups.columns))
+    apart = join_rows(later, groups).join(
+        lender,
+        F.col("first.doc_id").eqNullSafe(F.col("lender_doc_id")) & (F.col("first.version") == F.col("lender_version")),
+    ).filter(
+        (F.col("component") != F.col("lender_component"))
+        | (F.col("doc_id").eqNullSafe(F.col("lender_doc_id")) & (F.col("version") == F.col("lender_version")))
+    )
+    earliest = checkpointed(groups.groupBy("version").agg(F.min("doc_id").alias("least"), F.count("*").alias("n")).filter("n > 1"))
+    copies = groups.join(earliest, "version").filter("doc_id > least")
+    whole = copies.select("doc_id", "version", F.lit(0).alias("at"), F.lit(1 << 40).alias("size"))
+    return apart.select("doc_id", "version", "at", "size").union(whole)
+
+
 def remove_repeated_lines(
-    documents: DataFrame, id_col: str = "doc_id", text_col: str = "text", carried: tuple[str, ...] = ()
+    documents: DataFrame,
+    id_col: str = "doc_id",
+    text_col: str = "text",
+    carried: tuple[str, ...] = (),
+    spare_near_copies: bool = False,
 ) -> DataFrame:
     """(doc_id, version, n_removed, kept): texts without runs of two lines or more that stand earlier too.
 
@@ -81,9 +109,14 @@ def remove_repeated_lines(
     and text are one document: each of them keeps the same text. ``n_removed`` counts runs. A null
     text counts as empty and stays empty; an empty table gives no rows. Columns named in
     ``carried`` come along in a struct of that name.
+
+    With ``spare_near_copies`` documents that are nearly the same as a whole (four fifths of their runs of five
+    words) keep the lines that only they share: cut apart, they could no longer be told to be alike.
     """
     texts = keyed_texts(documents, id_col, text_col, carried)
-    rest = f", carried {texts.schema['carried'].dataType.simpleString()}" if carried else ""
+    cut = T.StructType([texts.schema["doc_id"]]).add("version", "long").add("n_removed", "long").add("kept", "string")
+    if carried:
+        cut = cut.add(texts.schema["carried"])
     key = f"doc_id {id_type(texts)}, version long"
     pairs = texts.select("doc_id", "version", "text").mapInArrow(_pairs, f"{key}, at long, size long, lines binary")
     place = F.struct("doc_id", "version", "at")
@@ -94,8 +127,10 @@ def remove_repeated_lines(
         & (F.col("at") < F.col("first.at") + F.col("size"))
     )
     later = pairs.join(first, "lines").filter((place > F.col("first")) & ~overlaps)
+    if spare_near_copies:
+        later = _between_groups(texts, checkpointed(later.select("doc_id", "version", "at", "size", "first")))
     spans = later.groupBy("doc_id", "version").agg(F.collect_set(F.struct("at", "size")).alias("spans"))
-    return join_rows(texts, spans, "left").mapInArrow(_cut, f"{key}, n_removed long, kept string{rest}")
+    return join_rows(texts, spans, "left").mapInArrow(_cut, cut)
 
 
 def deduplicated_lines(documents: DataFrame) -> DataFrame:

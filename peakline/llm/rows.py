@@ -30,9 +30,10 @@ def keyed_texts(
     )
 
 
-def keyed_rows(documents: DataFrame, text_col: str = "text") -> DataFrame:
-    """The documents with all their columns and the ``version`` that ``keyed_texts`` gives them."""
-    return documents.withColumn("version", F.xxhash64(F.col(f"`{text_col}`").cast("string")))
+def keyed_rows(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """(doc_id, version, row): the documents with all their columns in ``row``, under the key of ``keyed_texts``."""
+    text = F.col(f"`{text_col}`").cast("string")
+    return documents.select(F.col(f"`{id_col}`").alias("doc_id"), F.xxhash64(text).alias("version"), F.struct("*").alias("row"))
 
 
 def join_rows(left: DataFrame, right: DataFrame, how: str = "inner") -> DataFrame:
