@@ -78,9 +78,11 @@ def spread_aggs(value: str, name: str) -> list[Column]:
             F.when(mean != 0, std / mean).alias(f"cv_{name}")]
 
 
-def dixon_q_table(values: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+def dixon_q_table(values: DataFrame, keys: Sequence[str], value: str, weight: str | None = None) -> DataFrame:
     """Dixon's Q on both sides of the finite values of ``value`` per group.
 
+    A row counts once, or as often as its ``weight`` says.
+
     Repeated values count: with the values sorted, q_right = (largest - second
     largest) / range and q_left = (second smallest - smallest) / range; both
     are 0 below two values or at zero range.
@@ -92,7 +94,7 @@ def dixon_q_table(values: DataFrame, keys: Sequence[str], value: str) -> DataFra
     keys = list(keys)
     v = F.col(value)
     distinct_vals = (values.where(finite(v)).groupBy(*keys, value)
-                     .agg(F.count(F.lit(1)).alias("_c")))
+                     .agg(F.sum(weight or F.lit(1)).alias("_c")))
     w = Window.partitionBy(*keys)
     marked = (distinct_vals
               .withColumn("_hi", F.max(v).over(w))

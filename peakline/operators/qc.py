@@ -29,14 +29,14 @@ INTENSITY_QC_COLUMNS = tuple(f"{stat}_{name}" for name, _ in INTENSITY_QC_PARAMS
                              for stat in ("mean", "std", "cv"))
 
 
-def dixon_q(fitted_points: DataFrame, value: str = "gradient") -> DataFrame:
+def dixon_q(curves: DataFrame, value: str = "gradient") -> DataFrame:
     """Dixon's Q on both sides of a fit parameter within each QC group.
 
-    One value per point row (a curve counts once per point); null and infinite
-    values are left out. Groups with no finite value report n_values 0 and Q 0.
+    ``curves`` has one row per group and curve, which counts as often as its ``weight`` (points
+    there) says; null and infinite values are left out. Groups with no finite value report n_values 0 and Q 0.
     """
-    groups = fitted_points.select(*QC_KEY).distinct()
-    q = dixon_q_table(fitted_points, QC_KEY, value)
+    groups = curves.select(*QC_KEY).distinct()
+    q = dixon_q_table(curves, QC_KEY, value, "weight")
     return (groups.join(q, list(QC_KEY), "left")
             .select(*QC_KEY,
                     F.coalesce(F.col("n_values"), F.lit(0)).cast("bigint").alias("n_values"),

@@ -97,8 +97,7 @@ class SheetIngest:
     missing_peptide_column: DataFrame
 
 
-def ingest_concentration_sheets(sheet_cells: DataFrame, experiments: DataFrame | None = None
-                                ) -> SheetIngest:
+def ingest_concentration_sheets(sheet_cells: DataFrame) -> SheetIngest:
     """Long concentrations of every dilution column under either reading.
 
     ``long``: one row per sheet row and dilution column, with the paired
@@ -119,10 +118,7 @@ def ingest_concentration_sheets(sheet_cells: DataFrame, experiments: DataFrame |
     errors = (dil_cells.where(~C.is_missing_token("value") & ~C.is_number_text("value"))
               .select("experiment_id", "sheet_row", "sheet_col", "header", "value",
                       F.lit("not a number").alias("error")))
-    with_sheet = sheet_cells.select("experiment_id").distinct()
-    if experiments is not None:
-        with_sheet = experiments.select("experiment_id").join(with_sheet, "experiment_id", "left_semi")
-    missing = with_sheet.join(peptide_columns(sheet_cells), "experiment_id", "left_anti")
+    missing = sheet_cells.select("experiment_id").distinct().join(peptide_columns(sheet_cells), "experiment_id", "left_anti")
     return SheetIngest(long=long, errors=errors, missing_peptide_column=missing)
 
 

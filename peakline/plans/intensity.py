@@ -22,7 +22,7 @@ from peakline.operators.intensities import cells_from_rows, pool_unlabelled_expe
 from peakline.operators.joins import join_intensity_concentrations
 from peakline.operators.qc import INTENSITY_QC_COLUMNS, intensity_qc_columns
 from peakline.operators.sheets import unpivot_timepoints
-from peakline.session import stage_table
+from peakline.session import stage_table, staged_until_written, write_results
 
 INTENSITY_COLUMNS = (
     "experiment_id", "peptide", "protein", "day", "condition", "wash_type",
@@ -66,13 +66,21 @@ def intensity_result(transitions: DataFrame, sheet_cells: DataFrame, deduplicate
 
 
 def calibrate_intensity(transitions: DataFrame, sheet_cells: DataFrame,
-                        deduplicated: bool = False) -> DataFrame:
-    """Per experiment: intensity cells with their curve fit and QC (25 columns)."""
-    return intensity_result(transitions, sheet_cells, deduplicated).select(*INTENSITY_COLUMNS)
+                        deduplicated: bool = False, pool_unlabelled: bool = False,
+                        output_path: str | None = None) -> DataFrame:
+    """Per experiment: intensity cells with their curve fit and QC (25 columns).
+
+    With ``output_path`` the result table is written there, replacing an earlier one, and
+    returned as written; no intermediate table is left.
+    """
+    if output_path is None:
+        result = intensity_result(transitions, sheet_cells, deduplicated, pool_unlabelled)
+        return result.select(*INTENSITY_COLUMNS)
+    with staged_until_written(transitions.sparkSession):
+        return write_results(calibrate_intensity(transitions, sheet_cells, deduplicated, pool_unlabelled), output_path)
 
 
 def calibrate_basic(transitions: DataFrame, sheet_cells: DataFrame,
-                    deduplicated: bool = False) -> DataFrame:
+                    deduplicated: bool = False, output_path: str | None = None) -> DataFrame:
     """Intensity calibration treating runs without condition tokens as one condition."""
-    return (intensity_result(transitions, sheet_cells, deduplicated, pool_unlabelled=True)
-            .select(*INTENSITY_COLUMNS))
+    return calibrate_intensity(transitions, sheet_cells, deduplicated, True, output_path)

@@ -39,18 +39,21 @@ def _e(spark: SparkSession, folder: str) -> DataFrame:
 # --- calibration ---------------------------------------------------------------
 
 def calibrate_paired_job(spark: SparkSession, folder: str) -> DataFrame:
-    """Paired heavy/light calibration of the experiments that hold isotope pairs."""
-    return paired.calibrate_paired(_t(spark, folder), _s(spark, folder))
+    """Paired heavy/light calibration of the experiments that hold isotope pairs, as written."""
+    return paired.calibrate_paired(_t(spark, folder), _s(spark, folder),
+                                   output_path=work_path(spark, "paired-results"))
 
 
 def calibrate_intensity_job(spark: SparkSession, folder: str) -> DataFrame:
-    """Single-intensity calibration of every experiment."""
-    return intensity.calibrate_intensity(_t(spark, folder), _s(spark, folder))
+    """Single-intensity calibration of every experiment, as written."""
+    return intensity.calibrate_intensity(_t(spark, folder), _s(spark, folder),
+                                         output_path=work_path(spark, "intensity-results"))
 
 
 def calibrate_basic_job(spark: SparkSession, folder: str) -> DataFrame:
-    """Intensity calibration pooling runs of experiments without condition tokens."""
-    return intensity.calibrate_basic(_t(spark, folder), _s(spark, folder))
+    """Intensity calibration pooling runs of experiments without condition tokens, as written."""
+    return intensity.calibrate_basic(_t(spark, folder), _s(spark, folder),
+                                     output_path=work_path(spark, "basic-results"))
 
 
 def order_results_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -137,13 +140,12 @@ def fit_intensity_curves_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def dixon_q_job(spark: SparkSession, folder: str) -> DataFrame:
-    fitted = paired.paired_result(_t(spark, folder), _s(spark, folder))
-    return qc.dixon_q(fitted, "gradient")
+    return qc.dixon_q(paired.paired_curves(_t(spark, folder), _s(spark, folder)), "gradient")
 
 
 def ratio_fit_qc_job(spark: SparkSession, folder: str) -> DataFrame:
-    result = paired.paired_result(_t(spark, folder), _s(spark, folder))
-    return result.select(*qc.QC_KEY, *qc.RATIO_QC_COLUMNS).distinct()
+    curves = paired.paired_curves(_t(spark, folder), _s(spark, folder))
+    return curves.select(*qc.QC_KEY, *qc.RATIO_QC_COLUMNS).distinct()
 
 
 def intensity_fit_qc_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -204,7 +206,7 @@ def ingest_transitions_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def ingest_concentration_sheets_job(spark: SparkSession, folder: str) -> DataFrame:
-    sheets_in = sheets.ingest_concentration_sheets(_s(spark, folder), _e(spark, folder))
+    sheets_in = sheets.ingest_concentration_sheets(_s(spark, folder))
     written = ingest.write_concentration_sheets(sheets_in, work_path(spark, "sheet-ingest"))
     return written.long
 

@@ -26,7 +26,7 @@ from peakline.operators.pairs import isotope_area_ratios
 from peakline.operators.profile import detect_isotope_pairs
 from peakline.operators.qc import QC_KEY, RATIO_QC_COLUMNS, with_ratio_qc
 from peakline.operators.sheets import unpivot_dilutions
-from peakline.session import stage_table
+from peakline.session import stage_table, staged_until_written, write_results
 
 PAIRED_COLUMNS = (
     "experiment_id", "peptide", "replicate", "product_charge", "fragment_ion",
@@ -46,20 +46,19 @@ def paired_points(transitions: DataFrame, sheet_cells: DataFrame,
 
 
 def fitted_paired_curves(points: DataFrame) -> DataFrame:
-    """One row per QC group and curve: the curve's fit and its group's QC."""
+    """One row per QC group and curve: its ``weight`` (points there), the curve's fit and its group's QC."""
     weights = points.groupBy(*QC_KEY, "plot_cat").agg(F.count(F.lit(1)).alias("weight"))
     curves = weights.join(fit_ratio_curves(points), list(RATIO_CURVE_KEY))
-    return with_ratio_qc(curves).drop("weight")
+    return with_ratio_qc(curves)
 
 
 PAIRED_INPUT_COLUMNS = ("experiment_id", "row_pos", "peptide", "replicate", "precursor_mz",
                         "product_charge", "fragment_ion", "area")
 
 
-def paired_result(transitions: DataFrame, sheet_cells: DataFrame,
-                  deduplicated: bool = False, only_paired: bool = True,
-                  staged: bool = True) -> DataFrame:
-    """Full paired result, keeping the raw fragment name for ordering.
+def gated_points(transitions: DataFrame, sheet_cells: DataFrame, deduplicated: bool = False,
+                 only_paired: bool = True, staged: bool = True) -> DataFrame:
+    """Labelled calibration points, with ``only_paired`` of the experiments that hold isotope pairs.
 
     With ``staged`` (the default) the current rows and the calibration points
     are each written once under the checkpoint folder, because both feed an
@@ -74,20 +73,37 @@ def paired_result(transitions: DataFrame, sheet_cells: DataFrame,
         paired = detect_isotope_pairs(cur, deduplicated=True).where(F.col("has_pairs"))
         cur = cur.join(paired.select("experiment_id"), "experiment_id", "left_semi")
     points = paired_points(cur, sheet_cells, deduplicated=True)
-    if staged:
-        points = stage_table(points, "paired-points")
-    result = points.join(fitted_paired_curves(points), [*QC_KEY, "plot_cat"], "left")
+    return stage_table(points, "paired-points") if staged else points
+
+
+def paired_curves(transitions: DataFrame, sheet_cells: DataFrame) -> DataFrame:
+    """The fitted curves of the experiments that hold isotope pairs, one row per QC group and curve."""
+    return fitted_paired_curves(gated_points(transitions, sheet_cells))
+
+
+def paired_result(transitions: DataFrame, sheet_cells: DataFrame,
+                  deduplicated: bool = False, only_paired: bool = True,
+                  staged: bool = True) -> DataFrame:
+    """Full paired result, keeping the raw fragment name for ordering."""
+    points = gated_points(transitions, sheet_cells, deduplicated, only_paired, staged)
+    result = points.join(fitted_paired_curves(points).drop("weight"), [*QC_KEY, "plot_cat"], "left")
     return result.withColumnRenamed("replicate_norm", "replicate")
 
 
 def calibrate_paired(transitions: DataFrame, sheet_cells: DataFrame,
-                     deduplicated: bool = False, only_paired: bool = True) -> DataFrame:
+                     deduplicated: bool = False, only_paired: bool = True,
+                     output_path: str | None = None) -> DataFrame:
     """Heavy/light ratio calibration points with fit and QC (32 columns).
 
     With ``only_paired`` (the default) experiments without isotope pairs are
-    skipped, as the processing-mode profile would route them elsewhere.
+    skipped, as the processing-mode profile would route them elsewhere. With
+    ``output_path`` the result table is written there, replacing an earlier one, and
+    returned as written; no intermediate table is left.
     """
-    return paired_result(transitions, sheet_cells, deduplicated, only_paired).select(*PAIRED_COLUMNS)
+    if output_path is None:
+        return paired_result(transitions, sheet_cells, deduplicated, only_paired).select(*PAIRED_COLUMNS)
+    with staged_until_written(transitions.sparkSession):
+        return write_results(calibrate_paired(transitions, sheet_cells, deduplicated, only_paired), output_path)
 
 
 def order_results(paired: DataFrame) -> DataFrame:

@@ -133,3 +133,11 @@ def clustered_for_write(df: DataFrame, partition_column: str, *spread: str) -> D
     """
     parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return df.repartitionByRange(parts, partition_column, *spread)
+
+
+def write_results(results: DataFrame, path: str) -> DataFrame:
+    """Write a result table partitioned by experiment, replacing what is at ``path``, and read it back."""
+    (clustered_for_write(results, "experiment_id", "peptide")
+     .write.mode("overwrite").option("partitionOverwriteMode", "static")
+     .partitionBy("experiment_id").parquet(path))
+    return results.sparkSession.read.schema(results.schema).parquet(path).select(*results.columns)
