@@ -17,7 +17,7 @@ from peakline.operators import annotate, audits, intensities, pairs, profile, qc
 from peakline.operators.current import current_rows, staged_current_rows
 from peakline.operators.curves import fit_intensity_curves, fit_ratio_curves, label_ratio_points
 from peakline.operators.joins import join_intensity_concentrations, join_ratio_concentrations
-from peakline.plans import auto, files, intensity, paired, reports, samples
+from peakline.plans import auto, files, intensity, paired, proteins, reports, samples, saturation, standards
 from peakline.session import stage_table, work_path
 from peakline.sources import ingest
 from peakline.sources.files import read_export_files, read_sheet_files, unusable_sheets
@@ -374,3 +374,31 @@ def compare_preparations_job(spark: SparkSession, folder: str) -> DataFrame:
 def fragment_interference_job(spark: SparkSession, folder: str) -> DataFrame:
     """Fragment ions that another substance disturbs in a run."""
     return samples.fragment_interference(_t(spark, folder))
+
+
+# --- order of runs, standards and proteins ------------------------------------------
+
+def acquisition_sessions_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Instrument sessions of each experiment, parted by pauses of more than four hours."""
+    return standards.acquisition_sessions(_t(spark, folder))
+
+
+def standard_normalised_areas_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Peak areas relative to the spike-in standard last measured."""
+    return standards.standard_normalised_areas(_t(spark, folder))
+
+
+def standard_change_points_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Lasting steps in the spike-in standard's signal."""
+    return standards.standard_change_points(_t(spark, folder))
+
+
+def protein_groups_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Protein groups over all experiments, and the fewest that explain all peptides."""
+    return proteins.protein_groups(_t(spark, folder))
+
+
+def saturating_curve_fit_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Levelling-off curves of all intensity curves, unlabelled runs pooled."""
+    points = intensity.intensity_points(_t(spark, folder), _s(spark, folder), pool_unlabelled=True)
+    return saturation.saturating_curve_fit(points)

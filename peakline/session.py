@@ -121,6 +121,12 @@ def stage_table(df: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def checkpointed(df: DataFrame) -> DataFrame:
+    """The rows as written once to the shared checkpoint folder, for the rounds of an iterative job."""
+    checkpoint_dir(df.sparkSession)
+    return df.checkpoint()
+
+
 def clustered_for_write(df: DataFrame, partition_column: str, *spread: str) -> DataFrame:
     """Rows range-partitioned on ``partition_column`` (then ``spread``) before a
     write partitioned by that column.
