@@ -3,14 +3,17 @@
 from __future__ import annotations
 
 import re
+from collections import Counter
 from dataclasses import dataclass, field
 from html import unescape
 
+# What follows a tag's name. An unfinished quote or tag ends with the page, so a page is read once however broken.
+_ATTRIBUTES = r"(?:[^>\"']|\"[^\"]*(?:\"|\Z)|'[^']*(?:'|\Z))*+"
 _MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)"
-    r"|<(script|style|noscript|template|textarea|select|svg|title)\b(?:[^>\"']|\"[^\"]*\"|'[^']*')*>.*?(?:</\1\s*>|\Z)"
-    r"|<(/?)([a-z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>"
-    r"|<[!?][^>]*>",
+    r"|<(script|style|noscript|template|textarea|select|svg|title)\b" + _ATTRIBUTES + r"(?:>|\Z).*?(?:</\1\s*>|\Z)"
+    r"|<(/?)([a-z][^\s/>]*)(" + _ATTRIBUTES + r")(?:>|\Z)"
+    r"|<[!?][^>]*(?:>|\Z)",
     re.I | re.S,
 )
 #: Elements that only mark up text within a block.
@@ -32,6 +35,11 @@ _NAMES = re.compile(r"\b(?:class|id|role|itemprop)\s*=\s*(\"[^\"]*\"|'[^']*'|[^\
 _WORD = re.compile(r"[A-Z]?[a-z]+")
 
 
+def _words(names: str) -> frozenset[str]:
+    """Each name of a list as its lower-case words joined by hyphens."""
+    return frozenset("-".join(w.lower() for w in _WORD.findall(name)) for name in names.split())
+
+
 @dataclass(slots=True)
 class Block:
     """An element; ``parts`` holds its own text and, as numbers, its child blocks in page order."""
@@ -48,6 +56,7 @@ def read_blocks(html: str) -> list[Block]:
     """Blocks of a page in page order; the first stands for the page and has no parent."""
     blocks = [Block("", -1, 0, frozenset())]
     stack, done, in_link = [0], 0, False
+    open_tags: Counter[str] = Counter()
 
     def add(text: str) -> None:
         if text:
@@ -67,17 +76,18 @@ def read_blocks(html: str) -> list[Block]:
         elif tag in _VOID:
             add(" ")
         elif closing:
-            for i in range(len(stack) - 1, 0, -1):
-                if blocks[stack[i]].tag == tag:
-                    del stack[i:]
-                    in_link = False
+            while open_tags[tag]:
+                last = blocks[stack.pop()].tag
+                open_tags[last] -= 1
+                in_link = False
+                if last == tag:
                     break
         else:
             ends = _SELF_CLOSING.get(tag, ("p",) if tag in _CLOSES_P else ())
             if blocks[stack[-1]].tag in ends:
-                stack.pop()
-            names = " ".join(_NAMES.findall(found[4])) if found[4] else ""
-            words = frozenset(w.lower() for w in _WORD.findall(names)) if names else frozenset()
+                open_tags[blocks[stack.pop()].tag] -= 1
+            words = _words(" ".join(_NAMES.findall(found[4]))) if found[4] else frozenset()
+            open_tags[tag] += 1
             blocks[stack[-1]].parts.append(len(blocks))
             blocks.append(Block(tag, stack[-1], len(stack), words))
             stack.append(len(blocks) - 1)

@@ -31,17 +31,69 @@ PHRASES = {
     "mit license": "mit",
 }
 
-#: Notices whose label says more than the phrase alone.
+#: What both BSD licences begin and end with.
+_BSD_START = (
+    "redistribution and use in source and binary forms with or without modification are permitted provided that the"
+    " following conditions are met <<any: 1>> redistributions of source code must retain the above copyright notice this"
+    " list of conditions and the following disclaimer <<any: 1>> redistributions in binary form must reproduce the above"
+    " copyright notice this list of conditions and the following disclaimer in the documentation and or other materials"
+    " provided with the distribution "
+)
+_BSD_END = (
+    "this software is provided by the copyright holders and contributors as is and any express or implied warranties"
+    " including but not limited to the implied warranties of merchantability and fitness for a particular purpose are"
+    " disclaimed in no event shall the copyright <<any: 2>> or contributors be liable for any direct indirect incidental"
+    " special exemplary or consequential damages including but not limited to procurement of substitute goods or services"
+    " loss of use data or profits or business interruption however caused and on any theory of liability whether in"
+    " contract strict liability or tort including negligence or otherwise arising in any way out of the use of this"
+    " software even if advised of the possibility of such damage"
+)
+_GPL = (
+    "under the <<optional: terms of the>> gnu general public license <<optional: as published by the free software"
+    " foundation>> <<optional: either>> version "
+)
+_CC = "creative commons attribution "
+
+#: Notices whose label says more than the phrase alone, and whole licences.
 TEMPLATES = [
-    ("<<optional: this work is>> licensed under the gnu general public license <<optional: as published by the free software foundation>> <<optional: either>> version 3", "gpl-3.0"),
-    ("<<optional: this work is>> licensed under the gnu general public license <<optional: as published by the free software foundation>> <<optional: either>> version 2", "gpl-2.0"),
+    (_GPL + "3", "gpl-3.0"),
+    (_GPL + "2", "gpl-2.0"),
     ("licensed under the apache license version 2 0", "apache-2.0"),
-    ("<<optional: this work is>> licensed under <<optional: a>> <<optional: creative commons>> cc by nc 4 0", "cc-by-nc-4.0"),
-    ("<<optional: this work is>> licensed under <<optional: a>> <<optional: creative commons>> cc by sa 4 0", "cc-by-sa-4.0"),
-    ("<<optional: this work is>> licensed under <<optional: a>> <<optional: creative commons>> cc by 4 0", "cc-by-4.0"),
-    ("permission is hereby granted free of charge to any person obtaining a copy of this software and associated documentation files", "mit"),
-    ("redistribution and use in source and binary forms with or without modification are permitted provided that the following conditions are met", "bsd"),
-    ("permission to use copy modify and or distribute this software for any purpose with or without fee is hereby granted", "isc"),
+    ("cc by nc 4 0", "cc-by-nc-4.0"),
+    ("cc by sa 4 0", "cc-by-sa-4.0"),
+    ("cc by 4 0", "cc-by-4.0"),
+    (_CC + "noncommercial 4 0", "cc-by-nc-4.0"),
+    (_CC + "sharealike 4 0", "cc-by-sa-4.0"),
+    (_CC + "4 0", "cc-by-4.0"),
+    (
+        "permission is hereby granted free of charge to any person obtaining a copy of this software and associated"
+        " documentation files the software to deal in the software without restriction including without limitation the"
+        " rights to use copy modify merge publish distribute sublicense and or sell copies of the software and to permit"
+        " persons to whom the software is furnished to do so subject to the following conditions the above copyright"
+        " notice and this permission notice <<optional: including the next paragraph>> shall be included in all copies or"
+        " substantial portions of the software the software is provided as is without warranty of any kind express or"
+        " implied including but not limited to the warranties of merchantability fitness for a particular purpose and"
+        " noninfringement in no event shall the authors or copyright holders be liable for any claim damages or other"
+        " liability whether in an action of contract tort or otherwise arising from out of or in connection with the"
+        " software or the use or other dealings in the software",
+        "mit",
+    ),
+    (_BSD_START + _BSD_END, "bsd-2-clause"),
+    (
+        _BSD_START + "<<any: 1>> neither the name of <<any: 12>> may be used to endorse or promote products derived from"
+        " this software without specific prior written permission " + _BSD_END,
+        "bsd-3-clause",
+    ),
+    (
+        "permission to use copy modify and or distribute this software for any purpose with or without fee is hereby"
+        " granted provided that the above copyright notice and this permission notice appear in all copies the software"
+        " is provided as is and the author disclaims all warranties with regard to this software including all implied"
+        " warranties of merchantability and fitness in no event shall the author be liable for any special direct"
+        " indirect or consequential damages or any damages whatsoever resulting from loss of use data or profits whether"
+        " in an action of contract negligence or other tortious action arising out of or in connection with the use or"
+        " performance of this software",
+        "isc",
+    ),
     ("this source code form is subject to the terms of the mozilla public license v 2 0", "mpl-2.0"),
     ("copyright <<any: 8>> all rights reserved", "all-rights-reserved"),
 ]
@@ -146,7 +198,7 @@ def _scan(phrases: dict[str, str], templates: list[tuple[str, str]]):
             more: list[set[str]] = [set() for _ in range(n)]
             places = []
             for phrase, label in listed:
-                at = np.flatnonzero(hashes[: len(hashes) - len(phrase) + 1] == phrase[0])
+                at = np.flatnonzero(hashes[: max(0, len(hashes) - len(phrase) + 1)] == phrase[0])
                 for k, word in enumerate(phrase[1:], 1):
                     at = at[(hashes[at + k] == word) & (row_of[at + k] == row_of[at])]
                 places.append(at)

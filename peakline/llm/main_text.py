@@ -8,6 +8,7 @@ article's mark is hidden, so that pages without one are judged by density, links
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -29,9 +30,22 @@ AROUND_WORDS = frozenset(
     " popup promo promotion related replies reply respond share sharing sidebar signup social sponsor sponsored"
     " subscribe toolbar widget".split()
 )
+#: Last words of names that say what surrounds an article only by the words before them, as in ``share-buttons``.
+CONTAINERS = frozenset(
+    "area articles bar block bottom box button buttons container content entry group holder inner item items left link"
+    " links list node outer overlay panel posts right row section slot stories text thread title top unit wrap wrapper"
+    " zone".split()
+)
 MAIN, AROUND = 0, 1  # the features that hold the marks
 
 
+@lru_cache(maxsize=100_000)
+def surrounds(name: str) -> bool:
+    """Whether an attribute names a surrounding part: ``share`` and ``share-buttons`` do, ``share-price`` doesn't."""
+    *before, last = name.split("-")
+    return last in AROUND_WORDS or (last in CONTAINERS and not AROUND_WORDS.isdisjoint(before))
+
+
 def features(blocks: list[Block]) -> np.ndarray:
     """One row for each block: marks, subtree density, links, depth, and place among its siblings."""
     n = len(blocks)
@@ -49,7 +63,7 @@ def features(blocks: list[Block]) -> np.ndarray:
     for i, b in enumerate(blocks):
         up = max(b.parent, 0)
         x[i, MAIN] = b.tag in MAIN_TAGS or x[up, MAIN]
-        x[i, AROUND] = b.tag in AROUND_TAGS or not AROUND_WORDS.isdisjoint(b.names) or x[up, AROUND]
+        x[i, AROUND] = b.tag in AROUND_TAGS or any(map(surrounds, b.names)) or x[up, AROUND]
         children = [p for p in b.parts if isinstance(p, int)]
         for place, child in enumerate(children):
             x[child, 9], x[child, 10] = len(children), place / len(children)

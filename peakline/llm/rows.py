@@ -9,7 +9,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from peakline.session import checkpoint_dir
+from peakline.session import checkpointed
+
+__all__ = ["checkpointed", "id_type", "join_rows", "keyed_rows", "keyed_texts", "sorted_groups"]
 
 
 def keyed_texts(
@@ -48,12 +50,6 @@ def id_type(df: DataFrame) -> str:
     return df.schema["doc_id"].dataType.simpleString()
 
 
-def checkpointed(df: DataFrame) -> DataFrame:
-    """The rows as written once to the shared checkpoint folder, for results that are used twice."""
-    checkpoint_dir(df.sparkSession)
-    return df.checkpoint()
-
-
 def sorted_groups(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[pa.Table]:
     """Tables of the rows with the same key, from a partition sorted by it; one is held at a time."""
     held: list[pa.RecordBatch] = []

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import time
 
 import numpy as np
 
@@ -40,6 +41,20 @@ def test_marked_and_unmarked_articles(spark):
     assert main_texts(table.limit(0)).count() == 0
 
 
+def test_names_that_only_hold_a_listed_word_stay(spark):
+    body = '<article><p>Text.</p><p class="share-price">Up.</p><div class="share-buttons">Tell</div><p id=advert>Buy</p></article>'
+    table = spark.createDataFrame([(1, "u", body)], "page_id long, url string, html string")
+    assert main_texts(table).first().text == "Text. Up."
+
+
+def test_broken_pages_are_read_in_one_go():
+    # A page of a megabyte takes hours if each broken tag is searched to the end.
+    started = time.monotonic()
+    for piece in ("<p ", "<div>", "</b", "<p title='", '<a href="', "<!x", "<!-- ", "<div></span><i></em>", "<script "):
+        assert read_blocks(piece * (1_000_000 // len(piece)))
+    assert time.monotonic() - started < 30
+
+
 def test_nothing_is_taken_up_again_below_a_left_out_block():
     blocks = read_blocks("<div>a<div>b<div>c<div>d</div></div></div></div>")
     odds = np.array([-5.0, 3.0, -4.0, 1.0, 1.0])
