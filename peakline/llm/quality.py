@@ -26,7 +26,8 @@ SYMBOLS = b"#*$%&|<>"
 class Limits:
     """What a document may have and still be kept.
 
-    Word repeats count from ``repeat_words`` words on, long ones from ``long_repeat_words``.
+    Word repeats count from ``repeat_words`` words on, long ones from ``long_repeat_words``. ``symbol_percent`` is
+    the most symbols for a hundred words: a text with more is decorated word by word, or a list of links.
     """
 
     least_words: int = 10
@@ -35,6 +36,7 @@ class Limits:
     long_repeat_words: int = 25
     long_repeat_percent: int = 15
     longest_repeat: int = 400
+    symbol_percent: int = 10
 
 
 def _sums(values: np.ndarray, offsets: np.ndarray) -> np.ndarray:
@@ -102,7 +104,7 @@ def quality_report(
 
     ``base_failed``: too few words, or too many of them in strings of ``repeat_words`` words that
     occur twice or more in the text. ``kept`` also asks that long repeats cover little of the
-    text and that none is longer than ``longest_repeat`` words. A null or empty text has no words and fails;
+    text, that none is longer than ``longest_repeat`` words, and that symbols are few. A null or empty text has no words and fails;
     repeated rows each get a row; an empty table gives no rows.
     """
     texts = keyed_texts(documents, id_col, text_col)
@@ -115,11 +117,12 @@ def quality_report(
     repetitive = (F.col("longest_repeat") > limits.longest_repeat) | (
         100 * F.col("n_long_repeat_words") > limits.long_repeat_percent * F.col("n_words")
     )
+    decorated = 100 * F.col("n_symbols") > limits.symbol_percent * F.col("n_words")
     return measured.select(
         "doc_id",
         *MEASURES[:5],
         failed.alias("base_failed"),
-        (~failed & ~repetitive).alias("kept"),
+        (~failed & ~repetitive & ~decorated).alias("kept"),
         *MEASURES[5:],
         "version",
     )

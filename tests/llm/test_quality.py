@@ -54,6 +54,14 @@ def test_one_long_repeat_rejects_a_long_text(spark):
     assert got == {0: (450, False, False), 1: (300, False, True)}
 
 
+def test_many_symbols_reject_a_text(spark):
+    words = [f"w{i}" for i in range(100)]
+    texts = [" | ".join(words), "### ".join(words), " ".join(words) + " #" * 10, " ".join(words) + " 5% < 10% & more $"]
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r.doc_id: (r.base_failed, r.kept) for r in document_quality(table).collect()}
+    assert got == {0: (False, False), 1: (False, False), 2: (False, True), 3: (False, True)}
+
+
 def test_empty_table_and_null_ids(spark):
     assert document_quality(spark.createDataFrame([], "doc_id long, text string")).count() == 0
     table = spark.createDataFrame([(None, "a b"), (None, "a b")], "doc_id long, text string")
