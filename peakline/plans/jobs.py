@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from peakline.operators import annotate, audits, intensities, pairs, profile, qc, sheets, sketches
+from peakline.operators import annotate, audits, intensities, misspelt, pairs, profile, qc, sheets, sketches
 from peakline.operators.current import current_rows, staged_current_rows
 from peakline.operators.curves import fit_intensity_curves, fit_ratio_curves, label_ratio_points
 from peakline.operators.joins import join_intensity_concentrations, join_ratio_concentrations
@@ -285,6 +285,11 @@ def sheet_peptide_mismatch_job(spark: SparkSession, folder: str) -> DataFrame:
     return sheets.sheet_peptide_mismatch(_t(spark, folder), _s(spark, folder))
 
 
+def misspelt_sheet_peptides_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Sheet peptides with up to two typing errors and the measured peptides that they stand for."""
+    return misspelt.misspelt_sheet_peptides(_t(spark, folder), _s(spark, folder))
+
+
 def duplicate_sheet_rows_job(spark: SparkSession, folder: str) -> DataFrame:
     return sheets.duplicate_sheet_rows(_s(spark, folder))
 
