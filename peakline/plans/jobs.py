@@ -398,6 +398,11 @@ def standard_change_points_job(spark: SparkSession, folder: str) -> DataFrame:
     return standards.standard_change_points(_t(spark, folder))
 
 
+def protein_profiles_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Relative amount of each protein in each run, by median polish."""
+    return standards.protein_profiles(_t(spark, folder))
+
+
 def protein_groups_job(spark: SparkSession, folder: str) -> DataFrame:
     """Protein groups over all experiments, and the fewest that explain all peptides."""
     return proteins.protein_groups(_t(spark, folder))
