@@ -4,7 +4,8 @@ A host with few labelled pages says little about itself, so its share of good pa
 towards that of its registered domain, which is shrunk towards that of its suffix, and that towards the share
 over all. Each level's outcomes are beta-binomial: the level above gives the mean of the prior, and its
 strength is estimated from how much the members' shares vary (empirical Bayes, by moments). A
-host is blocked when even the upper bound of its share of good pages is low.
+host without labelled pages has its domain's prior. A host is blocked when even the upper bound of
+its share of good pages is low.
 """
 
 from __future__ import annotations
@@ -25,6 +26,9 @@ RULES = {
     "net/fr/": "block",
 }
 
+#: Names before a country's own under which domains are registered, as in ``co.uk`` and ``com.au``.
+REGISTRIES = ("ac", "co", "com", "edu", "go", "gob", "gov", "gouv", "ltd", "mil", "ne", "net", "nom", "or", "org", "sch")
+
 UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 
 
@@ -49,9 +53,20 @@ def matching_rule(host: Column, path: Column, rules: dict[str, str]) -> Column:
     return F.coalesce(*found, F.lit(None).cast("string"))
 
 
-def _level(host: Column, labels: int) -> Column:
-    """The last so many names of a host."""
-    return F.substring_index(host, ".", -labels)
+def _last_names(host: Column, more: int) -> Column:
+    """What domains are registered under, as ``org`` or ``co.uk``, and so many names before it."""
+    shared = host.rlike(rf"(^|[.])({'|'.join(REGISTRIES)})[.][a-z]{{2}}$")
+    return F.when(shared, F.substring_index(host, ".", -2 - more)).otherwise(F.substring_index(host, ".", -1 - more))
+
+
+def suffix_of(host: Column) -> Column:
+    """The suffix under which the host's domain is registered."""
+    return _last_names(host, 0)
+
+
+def domain_of(host: Column) -> Column:
+    """The host's registered domain."""
+    return _last_names(host, 1)
 
 
 def _shrunk(table: DataFrame, level: str, above: Column) -> DataFrame:
@@ -81,14 +96,14 @@ def host_reputation(outcomes: DataFrame) -> DataFrame:
     """(host, low, share, high) from labelled pages given as (host, good boolean).
 
     ``share`` is the posterior mean of the host's share of good pages; ``low`` and ``high`` bound
-    it by two posterior deviations. Null hosts and outcomes are left out. Suffixes and
-    registered domains are a host's last one and two names.
+    it by two posterior deviations. A page whose ``good`` is null is no evidence, but its host gets a
+    row. Null hosts are left out.
     """
-    hosts = outcomes.filter("host is not null and good is not null").groupBy("host").agg(
-        F.sum(F.col("good").cast("long")).alias("good"), F.count("*").alias("seen")
+    hosts = outcomes.filter("host is not null").groupBy("host").agg(
+        F.coalesce(F.sum(F.col("good").cast("long")), F.lit(0)).alias("good"), F.count("good").alias("seen")
     )
     hosts = checkpointed(
-        hosts.withColumn("domain", _level(F.col("host"), 2)).withColumn("suffix", _level(F.col("host"), 1))
+        hosts.withColumn("domain", domain_of(F.col("host"))).withColumn("suffix", suffix_of(F.col("host")))
     )
     total = hosts.agg(F.sum("good"), F.sum("seen")).first()
     mean = (total[0] + 1) / (total[1] + 2) if total[1] else 0.5
@@ -127,7 +142,8 @@ def judge_urls(
     A fitting rule decides. Other pages are blocked if the upper bound of their host's share of
     good pages is under ``least_share``. ``outcomes`` (host, good) are the labelled pages; without
     them, pages that a rule decides serve as such. A host without a labelled page is judged by
-    the mean bound of its registered domain's hosts, or else of its suffix's, and allowed if neither is known. A null url has an empty host and path and is allowed.
+    what its registered domain, its suffix and all hosts lead to expect of it. A null url has an empty
+    host and path; an empty host is allowed.
     """
     url = F.col(f"`{url_col}`")
     judged = pages.select(F.col(f"`{id_col}`").alias("page_id"), host_of(url).alias("host"), path_of(url).alias("path"))
@@ -136,18 +152,11 @@ def judge_urls(
     judged = judged.withColumn("by_rule", by_rule)
     if outcomes is None:
         outcomes = judged.filter("rule is not null").select("host", (F.col("by_rule") == "allow").alias("good"))
-    known = host_reputation(outcomes)
-    domain, suffix = _level(F.col("host"), 2), _level(F.col("host"), 1)
-    means = known.withColumn("domain", domain).groupBy("domain").agg(F.avg("high").alias("domain_high"))
-    tops = known.withColumn("suffix", suffix).groupBy("suffix").agg(F.avg("high").alias("suffix_high"))
+    every = judged.select("host").distinct().withColumn("good", F.lit(None).cast("boolean"))
     # One row a host, written first, so that Spark can split the join at a host with very many pages.
     hosts = checkpointed(
-        judged.select("host").distinct()
-        .withColumn("domain", domain).withColumn("suffix", suffix)
-        .join(known.select("host", "high", "share"), "host", "left")
-        .join(means, "domain", "left")
-        .join(tops, "suffix", "left")
-        .select("host", "share", F.coalesce("high", "domain_high", "suffix_high", F.lit(1.0)).alias("bound"))
+        host_reputation(outcomes.select("host", "good").unionByName(every))
+        .filter("host <> ''").select("host", "share", F.col("high").alias("bound"))
     )
     judged = judged.join(hosts, "host", "left")
     verdict = F.coalesce("by_rule", F.when(F.col("bound") < least_share, "block").otherwise("allow"))

@@ -3,8 +3,12 @@
 from __future__ import annotations
 
 import re
+from collections import defaultdict
 
-from peakline.llm.hosts import RULES, host_reputation, judge_urls, labelled_outcomes
+import pytest
+from pyspark.sql import functions as F
+
+from peakline.llm.hosts import RULES, domain_of, host_reputation, judge_urls, labelled_outcomes, suffix_of
 from peakline.llm.jobs import judged_urls_job
 
 URLS = [
@@ -47,6 +51,49 @@ def test_little_evidence_is_shrunk_to_the_domain(spark):
     assert verdicts == {1: "block", 2: "allow", 3: "allow"}
 
 
+def test_suffixes_and_registered_domains(spark):
+    want = {
+        "a.b.co.uk": ("co.uk", "b.co.uk"), "co.uk": ("co.uk", "co.uk"), "x.aco.uk": ("uk", "aco.uk"), "a.org.net": ("net", "org.net"),
+        "a.b.com": ("com", "b.com"), "com": ("com", "com"), "": ("", ""), "b.gov.au": ("gov.au", "b.gov.au"),
+    }
+    hosts = spark.createDataFrame([(h,) for h in want], "host string")
+    assert {r[0]: (r[1], r[2]) for r in hosts.select("host", suffix_of(F.col("host")), domain_of(F.col("host"))).collect()} == want
+
+
+def plain_shares(counts: dict[str, tuple[int, int]], parents: list[dict[str, str]]) -> dict[str, float]:
+    """Posterior shares of hosts from their (good, seen); ``parents`` name each host's domain and suffix."""
+    good, seen = (sum(c[i] for c in counts.values()) for i in (0, 1))
+    above = defaultdict(lambda: (good + 1) / (seen + 2))
+    for names in (parents[1], parents[0], {h: h for h in counts}):
+        own, over = defaultdict(lambda: [0, 0]), {}
+        for host, (g, n) in counts.items():
+            own[names[host]][0] += g
+            own[names[host]][1] += n
+            over[names[host]] = above[host]
+        known = [(g, n, over[k]) for k, (g, n) in own.items() if n > 1]
+        total = sum(n for _, n, _ in known)
+        binomial = sum(n * m * (1 - m) for _, n, m in known)
+        excess = sum(n * (g / n - m) ** 2 for g, n, m in known) * total / binomial - len(known)
+        strength = min(max((total - len(known)) / excess - 1, 1), 1000) if excess > 0 else 1000
+        share = {k: (g + strength * over[k]) / (n + strength) for k, (g, n) in own.items()}
+        above = {host: share[names[host]] for host in counts}
+    return above
+
+
+def test_shares_equal_a_plain_calculation(spark):
+    counts = {
+        "a.x.co.uk": (9, 10), "b.x.co.uk": (30, 31), "new.x.co.uk": (0, 0), "a.y.co.uk": (1, 20), "new.y.co.uk": (0, 0),
+        "z.org": (5, 9), "a.w.org": (40, 41), "new.v.org": (0, 0), "new.xyz": (0, 0), "y.com": (2, 30),
+    }
+    rows = [(h, i < good) for h, (good, seen) in counts.items() for i in range(seen)] + [(h, None) for h in counts]
+    got = {r.host: r for r in host_reputation(spark.createDataFrame(rows, "host string, good boolean")).collect()}
+    domains = {h: ".".join(h.split(".")[-3 if h.endswith("co.uk") else -2:]) for h in counts}
+    suffixes = {h: "co.uk" if h.endswith("co.uk") else h.split(".")[-1] for h in counts}
+    assert {h: r.share for h, r in got.items()} == pytest.approx(plain_shares(counts, [domains, suffixes]))
+    assert got["new.y.co.uk"].share < got["new.x.co.uk"].share
+    assert all(r.low < r.share < r.high for r in got.values())
+
+
 def test_labels_of_documents_outweigh_path_rules(spark, tmp_path):
     # Invented pages: a rule blocks the Spanish ones of a host whose documents are good; another host's are bad.
     urls = [f"http://fine.net/es/{i}" for i in range(40)] + [f"http://fine.net/en/{i}.html?x=1" for i in range(40, 80)]
