@@ -117,15 +117,18 @@ def host_reputation(outcomes: DataFrame) -> DataFrame:
     return hosts.select("host", (share - width).alias("low"), share.alias("share"), (share + width).alias("high"))
 
 
+def document_shown(url: Column) -> Column:
+    """The ``doc_id`` in which a url's path ends, as in ``/en/17``, ``/en/17/`` or ``/en/17.html``; else null."""
+    return F.regexp_extract(path_of(url), r"/([0-9]+)(?:[.][A-Za-z]+)?/?$", 1).try_cast("long")
+
+
 def labelled_outcomes(pages: DataFrame, labels: DataFrame, url_col: str = "url") -> DataFrame:
     """(host, good) of each page that shows a labelled document.
 
-    A page's path ends in the ``doc_id`` of the document it shows, as in ``/en/17``, ``/en/17/`` or
-    ``/en/17.html``. A document is good if its ``quality`` is 1.
+    A page's url names its document (:func:`document_shown`). A document is good if its ``quality`` is 1.
     """
     url = F.col(f"`{url_col}`")
-    number = F.regexp_extract(path_of(url), r"/([0-9]+)(?:[.][A-Za-z]+)?/?$", 1)
-    shown = pages.select(host_of(url).alias("host"), number.try_cast("long").alias("doc_id"))
+    shown = pages.select(host_of(url).alias("host"), document_shown(url).alias("doc_id"))
     return shown.join(labels.select("doc_id", (F.col("quality") == 1).alias("good")), "doc_id").select("host", "good")
 
 

@@ -49,8 +49,8 @@ def contaminated_documents_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def main_texts_job(spark: SparkSession, folder: str) -> DataFrame:
-    """The article of each web page."""
-    return main_text.main_texts(_table(spark, folder, "pages"))
+    """The article of each web page, found by trees that learn from documents shown on pages."""
+    return main_text.main_texts(_table(spark, folder, "pages"), _table(spark, folder, "documents"))
 
 
 def repeated_passages_job(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,8 +1,9 @@
 """Main text of web pages: boosted trees judge the blocks of a page, and a decoding over its tree
 makes the choices agree.
 
-The trees learn from pages that mark their article themselves. In half of the training rows the
-article's mark is hidden, so that pages without one are judged by density, links, depth and neighbours.
+The trees learn from pages whose article is known as a document, or else from those that mark it
+themselves. They see each training page with its marks, without the article's, and without any, so that
+pages that mark nothing are judged by density, links, depth and neighbours.
 """
 
 from __future__ import annotations
@@ -17,6 +18,7 @@ from pyspark.sql import functions as F
 
 from peakline.llm.boosting import BoostedTrees, fit
 from peakline.llm.dom import Block, block_text, read_blocks
+from peakline.llm.hosts import document_shown
 
 #: Pages that the trees are fitted on, and the most characters that such a page may have.
 TRAINING_PAGES, TRAINING_CHARS = 400, 50_000
@@ -79,21 +81,48 @@ def features(blocks: list[Block]) -> np.ndarray:
     return x
 
 
-def train(pages: list[str]) -> BoostedTrees:
-    """Trees fitted on the pages that mark their article."""
-    tables = [features(read_blocks(html)) for html in pages]
-    tables = [x for x in tables if x[:, MAIN].any()]
+def filled(blocks: list[Block]) -> np.ndarray:
+    """Which blocks have text of their own; the others only hold blocks, so nothing speaks for or against them."""
+    return np.array([any(isinstance(p, str) and not p.isspace() for p in b.parts) for b in blocks])
+
+
+def in_document(blocks: list[Block], document: str) -> np.ndarray | None:
+    """Which blocks a page has from the document it shows; null if it holds less than half of the document.
+
+    A block is from it if it is one of its lines, or a part of it of 20 characters or more.
+    """
+    lines, whole = {" ".join(line.split()) for line in document.split("\n")}, " ".join(document.split())
+    texts = [block_text([p if isinstance(p, str) else " " for p in b.parts]) for b in blocks]
+    found = np.array([bool(t) and (t in lines or (len(t) >= 20 and t in whole)) for t in texts])
+    held = sum(len(t) for t in {t for t, known in zip(texts, found, strict=True) if known})
+    return found if whole and 2 * held >= len(whole) else None
+
+
+def train(pages: list[tuple[str, str | None]]) -> BoostedTrees:
+    """Trees fitted on pages given with the document that they show, or else on the article that they mark."""
+    tables, labels = [], []
+    for html, document in pages or [("<article><p>text</p></article><nav>menu</nav>", None)]:
+        blocks = read_blocks(html)
+        x, use = features(blocks), filled(blocks)
+        label = in_document(blocks, document) if document else None
+        if label is None:
+            if not x[:, MAIN].any():
+                continue
+            label = (x[:, MAIN] > 0) & (x[:, AROUND] == 0)
+        tables.append(x[use])
+        labels.append(label[use])
     if not tables:
-        tables = [features(read_blocks("<article><p>text</p></article><nav>menu</nav>"))]
-    x = np.concatenate(tables)
-    label = (x[:, MAIN] > 0) & (x[:, AROUND] == 0)
-    hidden = x.copy()
+        return train([])
+    x, label = np.concatenate(tables), np.concatenate(labels)
+    hidden, bare = x.copy(), x.copy()
     hidden[:, MAIN] = 0
+    bare[:, [MAIN, AROUND]] = 0
     # Blocks around an article are rare within it, so some of its own serve as such.
     strange = x[label][::3].copy()
     strange[:, AROUND] = 1
     return fit(
-        np.concatenate([x, hidden, strange]), np.concatenate([label, label, np.zeros(len(strange))]).astype(float)
+        np.concatenate([x, hidden, bare, strange]),
+        np.concatenate([label, label, label, np.zeros(len(strange))]).astype(float),
     )
 
 
@@ -149,6 +178,7 @@ def _extract(model: BoostedTrees):
                 rows = batch.slice(at, 200)
                 pages = [read_blocks(html or "") for html in rows.column("html").to_pylist()]
                 odds = model.log_odds(np.concatenate([features(p) for p in pages]))
+                odds *= np.concatenate([filled(p) for p in pages])
                 texts, done = [], 0
                 for blocks in pages:
                     own = odds[done : done + len(blocks)]
@@ -167,24 +197,42 @@ def _extract(model: BoostedTrees):
     return run
 
 
+def training_pages(rows: DataFrame, documents: DataFrame | None) -> list[tuple[str, str | None]]:
+    """At most ``TRAINING_PAGES`` pages (html, document shown or null), picked by hash among the usable ones."""
+    number = document_shown(F.col("url").cast("string")) if documents is not None else F.lit(None).cast("long")
+    usable = rows.select("html", number.alias("doc_id")).filter(
+        (F.length("html") <= TRAINING_CHARS) & (F.col("doc_id").isNotNull() | F.col("html").rlike("(?i)<(article|main)\\b"))
+    )
+    # About twice the pages needed pass, so that the tasks together send few to the driver.
+    one_in = max(1, usable.count() // (2 * TRAINING_PAGES))
+    picked = usable.filter(F.pmod(F.xxhash64("html"), F.lit(one_in)) == 0)
+    sample = picked.orderBy(F.xxhash64("html", F.lit(1)), "html", "doc_id").limit(TRAINING_PAGES).collect()
+    shown = {r.doc_id for r in sample} - {None}
+    if not shown:
+        return [(r.html, None) for r in sample]
+    known = documents.filter(F.col("doc_id").isin(sorted(shown)) & (F.length("text") <= TRAINING_CHARS))
+    texts = dict(known.groupBy("doc_id").agg(F.min("text")).collect())
+    return [(r.html, texts.get(r.doc_id)) for r in sample]
+
+
 def main_texts(
-    pages: DataFrame, id_col: str = "page_id", url_col: str = "url", html_col: str = "html"
+    pages: DataFrame,
+    documents: DataFrame | None = None,
+    id_col: str = "page_id",
+    url_col: str = "url",
+    html_col: str = "html",
 ) -> DataFrame:
     """(page_id, url, text, n_chars): the article of each page.
 
-    The trees are fitted on at most ``TRAINING_PAGES`` pages, picked by hash among those of up to
-    ``TRAINING_CHARS`` characters; they judge every page. A null or empty page has
+    The trees are fitted on at most ``TRAINING_PAGES`` pages of up to ``TRAINING_CHARS`` characters; they
+    judge every page. ``documents`` (doc_id, text) are known articles of pages whose urls end in their
+    ids; without them, the trees learn from pages that mark their article. A null or empty page has
     an empty text. Repeated rows each get a row; an empty table gives no rows.
     """
     rows = pages.select(
         F.col(f"`{id_col}`").alias("page_id"), F.col(f"`{url_col}`").alias("url"), F.col(f"`{html_col}`").cast("string").alias("html")
     )
-    sample = rows.filter((F.length("html") <= TRAINING_CHARS) & F.col("html").rlike("(?i)<(article|main)\\b"))
-    # About twice the pages needed pass, so that the tasks together send few to the driver.
-    one_in = max(1, rows.count() // (2 * TRAINING_PAGES))
-    picked = sample.filter(F.pmod(F.xxhash64("html"), F.lit(one_in)) == 0).select("html")
-    sample = picked.orderBy(F.xxhash64("html", F.lit(1)), "html").limit(TRAINING_PAGES)
-    model = train([r.html for r in sample.collect()])
+    model = train(training_pages(rows, documents))
     kinds = {f.name: f.dataType.simpleString() for f in rows.schema}
     return rows.mapInArrow(
         _extract(model), f"page_id {kinds['page_id']}, url {kinds['url']}, text string, n_chars long"

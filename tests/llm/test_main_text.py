@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 import random
+import re
 import time
 
 import numpy as np
 
 from peakline.llm.boosting import fit
 from peakline.llm.dom import read_blocks
-from peakline.llm.main_text import decode, main_texts
+from peakline.llm.main_text import decode, in_document, main_texts
 
 
 def made_up_page(rng: random.Random, mark: bool = True) -> tuple[str, str]:
@@ -47,6 +48,34 @@ def test_names_that_only_hold_a_listed_word_stay(spark):
     assert main_texts(table).first().text == "Text. Up."
 
 
+def test_known_documents_teach_pages_without_any_marks(spark):
+    rng = random.Random(8)
+    rows, documents, want = [], [], {}
+    for i in range(500):
+        html, text = made_up_page(rng)
+        while "comments" in html or "<aside" in html or "<form" in html:  # nothing but its name tells these apart
+            html, text = made_up_page(rng)
+        if i >= 400:  # held out: no document, no article mark, no attributes
+            html = re.sub("<(/?)article>", r"<\1div>", html).replace(' class="ad"', "")
+            want[i] = text
+        else:
+            documents.append((i, text))
+        rows.append((i, f"http://a.org/en/{i}.html", html))
+    documents += [(1, "Another text."), (None, "x"), (2, None)]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    known = spark.createDataFrame(documents, "doc_id long, text string")
+    share = lambda table: np.mean([r.text == want[r.page_id] for r in table.filter("page_id >= 400").collect()])
+    taught, untaught = share(main_texts(pages, known)), share(main_texts(pages.filter("page_id >= 400")))
+    assert taught >= 0.9 > untaught
+
+
+def test_a_page_that_shows_something_else_has_no_labels():
+    blocks = read_blocks("<nav><p>Menu</p></nav><p>A line of the article that is long.</p><p>No</p>")
+    assert in_document(blocks, "A line of the  article that is long.\nNo").tolist() == [False, False, False, True, True]
+    assert in_document(blocks, "Menu\nAnd then a quite different and much longer text.") is None
+    assert in_document(blocks, " ") is None
+
+
 def test_broken_pages_are_read_in_one_go():
     # A page of a megabyte takes hours if each broken tag is searched to the end.
     started = time.monotonic()
