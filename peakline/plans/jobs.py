@@ -17,7 +17,8 @@ from peakline.operators import annotate, audits, intensities, misspelt, pairs, p
 from peakline.operators.current import current_rows, staged_current_rows
 from peakline.operators.curves import fit_intensity_curves, fit_ratio_curves, label_ratio_points
 from peakline.operators.joins import join_intensity_concentrations, join_ratio_concentrations
-from peakline.plans import auto, files, intensity, paired, proteins, reports, samples, saturation, standards
+from peakline.plans import (auto, files, intensity, paired, proteins, reports, robust, samples,
+                            saturation, standards)
 from peakline.session import stage_table, work_path
 from peakline.sources import ingest
 from peakline.sources.files import read_export_files, read_sheet_files, unusable_sheets
@@ -412,3 +413,8 @@ def saturating_curve_fit_job(spark: SparkSession, folder: str) -> DataFrame:
     """Levelling-off curves of all intensity curves, unlabelled runs pooled."""
     points = intensity.intensity_points(_t(spark, folder), _s(spark, folder), pool_unlabelled=True)
     return saturation.saturating_curve_fit(points)
+
+
+def robust_curve_fit_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Lines through the paired curves that a few bad levels can't bend."""
+    return robust.robust_curve_fit(_paired(spark, folder))
