@@ -14,7 +14,7 @@ from peakline.functions.stats import fit_lines
 from peakline.operators.current import staged_current_rows
 from peakline.operators.curves import fit_ratio_curves
 from peakline.operators.pairs import isotope_area_ratios
-from peakline.operators.profile import detect_isotope_pairs
+from peakline.operators.profile import of_paired_experiments
 from peakline.plans.paired import paired_points
 from peakline.plans.reports import peptide_best_fragment
 
@@ -22,19 +22,13 @@ from peakline.plans.reports import peptide_best_fragment
 INTERFERENCE_LIMIT = 0.3
 
 
-def _paired_experiments(current: DataFrame) -> DataFrame:
-    """The current rows of experiments that hold isotope pairs."""
-    paired = detect_isotope_pairs(current, deduplicated=True).where("has_pairs")
-    return current.join(paired, "experiment_id", "left_semi")
-
-
 def protein_quantities(transitions: DataFrame, sheet_cells: DataFrame) -> DataFrame:
     """Per experiment, run and protein: the median concentration that its peptides' best curves predict.
 
     Runs need no known dilution. A peptide counts only if its experiment names exactly one protein for it;
     a group of accessions in one text is one protein.
     """
-    current = _paired_experiments(staged_current_rows(transitions))
+    current = of_paired_experiments(staged_current_rows(transitions))
     best = peptide_best_fragment(fit_ratio_curves(paired_points(current, sheet_cells, deduplicated=True)))
     proteins = (current.where("protein is not null").select("experiment_id", "peptide", "protein").distinct()
                 .groupBy("experiment_id", "peptide")
@@ -81,7 +75,7 @@ def fragment_interference(transitions: DataFrame, limit: float = INTERFERENCE_LI
     in one run.
     """
     group = Window.partitionBy("experiment_id", "peptide", "replicate_norm")
-    ratios = isotope_area_ratios(_paired_experiments(staged_current_rows(transitions)), deduplicated=True)
+    ratios = isotope_area_ratios(of_paired_experiments(staged_current_rows(transitions)), deduplicated=True)
     usable = ratios.where(C.finite("area_min") & C.finite("area_max") & (F.col("area_min") > 0) & (F.col("area_max") > 0))
     shares = (usable.withColumn("n", F.count(F.lit(1)).over(group))
               .withColumn("light_share", F.col("area_min") / F.sum("area_min").over(group))
