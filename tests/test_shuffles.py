@@ -26,6 +26,12 @@ def test_choosing_experiments_moves_no_rows(spark, data_dir, large_tables):
     assert not [line for line in text.splitlines() if "SortMergeJoin" in line and "LeftSemi" in line]
 
 
+def test_dropped_points_come_from_one_pass_over_the_ratios(spark, data_dir, large_tables):
+    text = plan_text(jobs.drop_invalid_points_job(spark, f"{data_dir}/sf0.001"))
+    reads = [line for line in text.splitlines() if "FileScan parquet" in line and "precursor_mz" in line.split("Batched")[0]]
+    assert len(reads) == 1
+
+
 def test_neighbouring_lines_stay_together(spark):
     lines = spark.range(1, 40_001).selectExpr("id % 1 as experiment_id", "id as row_pos", "current_timestamp() as loaded_at")
     placed = current_rows(lines).select("row_pos", F.spark_partition_id().alias("part"))
