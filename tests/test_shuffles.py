@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from peakline.operators.current import current_rows
 from peakline.operators.profile import detect_isotope_pairs
 from peakline.plans import jobs
+from peakline.session import write_results
 from peakline.sources.tables import TRANSITIONS_SCHEMA
 from test_plans import plan_text
 
@@ -39,6 +40,15 @@ def test_neighbouring_lines_stay_together(spark):
     assert placed.count() == 40_000 and stretches.agg(F.max("n")).first()[0] == 1
 
 
+def test_written_runs_lie_together(spark, tmp_path):
+    rows = spark.range(600).select(F.lit(1).cast("bigint").alias("experiment_id"), F.lit("PEPA").alias("peptide"),
+                                   F.concat(F.lit("D"), F.col("id") % 7).alias("replicate"))
+    write_results(rows, str(tmp_path / "results"))
+    for file in (tmp_path / "results" / "experiment_id=1").glob("*.parquet"):
+        runs = [r.replicate for r in spark.read.parquet(str(file)).coalesce(1).collect()]
+        assert runs == sorted(runs)
+
+
 @pytest.mark.parametrize("second_run, expected", [("D1_S_A_01", True), ("D1_S_A_02", False)])
 def test_pairs_are_found_behind_an_ion_that_only_shifts_between_runs(spark, second_run, expected):
     def line(pos, peptide, replicate, mz):
