@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from peakline.operators.current import current_rows
 from peakline.operators.profile import detect_isotope_pairs
-from peakline.plans import jobs
+from peakline.plans import jobs, paired, standards
 from peakline.session import write_results
-from peakline.sources.tables import TRANSITIONS_SCHEMA
+from peakline.sources.tables import TRANSITIONS_SCHEMA, read_table
 from test_plans import plan_text
 
 
@@ -58,3 +59,13 @@ def test_pairs_are_found_behind_an_ion_that_only_shifts_between_runs(spark, seco
             line(3, "PEPB", "D1_S_A_01", 600.0), line(4, "PEPB", second_run, 604.0)]
     found = detect_isotope_pairs(spark.createDataFrame(rows, TRANSITIONS_SCHEMA), deduplicated=True).collect()
     assert [tuple(r) for r in found] == [(1, expected)]
+
+
+def test_medians_leave_out_absent_values():
+    levels = np.array([[1.0, np.nan, 4.0, 9.0], [3.0, 5.0, np.nan, 8.0], [2.0, 7.0, 6.0, np.nan]])
+    for axis in (0, 1):
+        assert np.array_equal(standards.medians(levels, axis), np.nanmedian(levels, axis=axis, keepdims=True))
+
+
+def test_small_profiles_are_shared_by_all_tasks(spark, data_dir):
+    assert "REPARTITION_BY_NUM" in plan_text(jobs.protein_profiles_job(spark, f"{data_dir}/sf0.001"))
