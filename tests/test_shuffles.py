@@ -69,3 +69,11 @@ def test_medians_leave_out_absent_values():
 
 def test_small_profiles_are_shared_by_all_tasks(spark, data_dir):
     assert "REPARTITION_BY_NUM" in plan_text(jobs.protein_profiles_job(spark, f"{data_dir}/sf0.001"))
+
+
+def test_labels_are_made_after_points_have_moved(spark, data_dir, large_tables):
+    tables = [read_table(spark, f"{data_dir}/sf0.001", name) for name in ("transitions", "sheet_cells")]
+    text = plan_text(paired.calibrate_paired(*tables))
+    made = [line for line in text.splitlines() if "AS order_comp" in line or "AS rep_partial" in line]
+    moved = [line for line in text.splitlines() if "SortMergeJoin" in line]
+    assert made and moved and text.index(made[0]) < text.index(moved[0]) and len(made) == 1
