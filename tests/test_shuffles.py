@@ -77,3 +77,9 @@ def test_labels_are_made_after_points_have_moved(spark, data_dir, large_tables):
     made = [line for line in text.splitlines() if "AS order_comp" in line or "AS rep_partial" in line]
     moved = [line for line in text.splitlines() if "SortMergeJoin" in line]
     assert made and moved and text.index(made[0]) < text.index(moved[0]) and len(made) == 1
+
+
+def test_merged_lines_move_once(spark):
+    lines = spark.createDataFrame([], TRANSITIONS_SCHEMA)
+    placed = current_rows(lines, for_write=True).sortWithinPartitions("experiment_id", "row_pos")
+    assert len([line for line in plan_text(placed).splitlines() if "Exchange" in line]) <= 1
