@@ -83,3 +83,7 @@ def test_merged_lines_move_once(spark):
     lines = spark.createDataFrame([], TRANSITIONS_SCHEMA)
     placed = current_rows(lines, for_write=True).sortWithinPartitions("experiment_id", "row_pos")
     assert len([line for line in plan_text(placed).splitlines() if "Exchange" in line]) <= 1
+
+
+def test_order_of_results_needs_no_fits(spark, data_dir):
+    assert "regr_" not in plan_text(jobs.order_results_job(spark, f"{data_dir}/sf0.001"))
