@@ -2,19 +2,21 @@
 
 An inverted list holds, for one member, the sets it is in. A set that shares T members with the
 query is in T of the query's lists. DivideSkip keeps the L longest lists aside: merging the short
-ones in a heap finds every set that is in T - L of them, and only for those the long lists are
-probed by binary search.
+ones finds every set that is in T - L of them, and only for those the long lists are probed by
+binary search. Where most sets are found, as among near copies, the long lists are merged too,
+because that takes fewer steps. A merge counts how often each set occurs in the lists.
 """
 
 from __future__ import annotations
 
-from heapq import merge
 from math import log2
 
 import numpy as np
 
 #: Weight of a probe against a merge step; it sets how many lists are probed, not what is found.
 PROBE_COST = 0.02
+#: Entries of lists that are merged at once.
+MERGED_AT_ONCE = 1 << 22
 
 
 class InvertedLists:
@@ -27,8 +29,10 @@ class InvertedLists:
         order = np.argsort(members, kind="stable")
         members = members[order]
         self.holders = np.repeat(np.arange(len(sets)), self.sizes)[order]
-        self.members, self.begin = np.unique(members, return_index=True)
-        self.end = np.r_[self.begin[1:], len(members)]
+        self.members, self.begin, length = np.unique(members, return_index=True, return_counts=True)
+        self.end = self.begin + length
+        # Ascending over all lists, so that one binary search probes many lists.
+        self.entries = np.repeat(np.arange(len(self.members)) * len(sets), length) + self.holders
 
     def search(self, query: np.ndarray, percent: int) -> np.ndarray:
         """Sets whose Jaccard similarity with the query is at least ``percent`` / 100."""
@@ -38,32 +42,32 @@ class InvertedLists:
         if len(at) < max(least, 1):
             return np.zeros(0, np.int64)
         length = self.end[at] - self.begin[at]
-        at = at[np.argsort(length)]
-        n_long = int(least / (PROBE_COST * log2(length.max() + 1) + 1)) if length.max() > 1 else 0
+        order = np.argsort(length)
+        at, length = at[order], length[order]
+        n_long = int(least / (PROBE_COST * log2(length[-1] + 1) + 1)) if length[-1] > 1 else 0
         n_long = min(n_long, least - 1)
         short, long = at[: len(at) - n_long], at[len(at) - n_long :]
-        found, counts = self._merge(short, least - n_long)
-        for i in long:
-            own = self.holders[self.begin[i] : self.end[i]]
-            place = np.minimum(np.searchsorted(own, found), len(own) - 1)
-            counts += own[place] == found
+        counts = self._merge(short)
+        found = np.flatnonzero(counts >= least - n_long)
+        if len(found) * n_long * log2(len(self.entries) + 1) < length[len(short) :].sum():
+            probes = (long[:, None] * len(self.sets) + found).ravel()
+            place = np.minimum(np.searchsorted(self.entries, probes), len(self.entries) - 1)
+            counts = counts[found] + (self.entries[place] == probes).reshape(n_long, len(found)).sum(axis=0)
+        else:
+            counts = (counts + self._merge(long))[found]
         return found[100 * counts >= percent * (len(query) + self.sizes[found] - counts)]
 
-    def _merge(self, lists: np.ndarray, least: int) -> tuple[np.ndarray, np.ndarray]:
-        """Sets that are in at least so many of the lists, and in how many."""
-        heads = [self.holders[self.begin[i] : self.end[i]].tolist() for i in lists]
-        found, counts, last, count = [], [], -1, 0
-        for holder in merge(*heads):
-            if holder != last:
-                if count >= least:
-                    found.append(last)
-                    counts.append(count)
-                last, count = holder, 0
-            count += 1
-        if count >= least:
-            found.append(last)
-            counts.append(count)
-        return np.array(found, np.int64), np.array(counts, np.int64)
+    def _merge(self, lists: np.ndarray) -> np.ndarray:
+        """In how many of the lists each set is."""
+        counts = np.zeros(len(self.sets), np.int64)
+        held, size = [], 0
+        for begin, end in zip(self.begin[lists].tolist(), self.end[lists].tolist(), strict=True):
+            held.append(self.holders[begin:end])
+            size += end - begin
+            if size >= MERGED_AT_ONCE:
+                counts += np.bincount(np.concatenate(held), minlength=len(counts))
+                held, size = [], 0
+        return counts + np.bincount(np.concatenate(held), minlength=len(counts)) if held else counts
 
 
 def linked_groups(sets: list[np.ndarray], percent: int, queries: list[int] | None = None) -> np.ndarray:

@@ -173,7 +173,7 @@ def near_duplicate_groups(
     keys = signed.select("set", F.explode("keys").alias("key"))
     shared = keys.groupBy("key").agg(F.min("set").alias("first"), F.max("set").alias("last"), F.count("*").alias("n"))
     shared = checkpointed(shared.filter("first < last"))
-    near = keys.join(shared, "key").select("set", "first").filter("set > first").distinct()
+    near = keys.join(shared, "key").select("set", "first").filter("set > first")
     components = connected_components(near).toDF("set", "component")
     weights = shared.groupBy(F.col("first").alias("set")).agg(F.max("n").alias("n"))
     blocks = components.join(weights, "set", "left").groupBy("component").agg(

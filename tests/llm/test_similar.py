@@ -4,13 +4,15 @@ from __future__ import annotations
 
 import random
 import re
+import time
 
 import numpy as np
 import pytest
 
 from peakline.llm import similar
+from peakline.llm.overlap import InvertedLists, linked_groups
+from peakline.operators import components
 from peakline.operators.components import connected_components
-from peakline.llm.overlap import InvertedLists
 
 LOWER = str.maketrans({chr(c): chr(c + 32) for c in range(65, 91)})
 
@@ -75,6 +77,24 @@ def test_search_finds_all_sets_above_the_threshold():
             assert lists.search(query, percent).tolist() == want
 
 
+def test_a_large_group_of_loosely_similar_sets_takes_seconds():
+    """Made-up sets that share half of their members, so that each is searched for and none is linked."""
+    rng = np.random.default_rng(5)
+    base = rng.permutation(10**6)[:400]
+    sets = [np.r_[rng.permutation(base)[:200], 10**7 + 40 * i + np.arange(40)] for i in range(1_500)]
+    began = time.process_time()
+    assert linked_groups(sets, 85).tolist() == list(range(len(sets)))
+    assert time.process_time() - began < 15
+
+
+def test_components_that_are_stars_take_no_round(spark, monkeypatch):
+    written = []
+    monkeypatch.setattr(components, "checkpointed", lambda df: written.append(df) or df.localCheckpoint())
+    edges = spark.createDataFrame([(1, 2), (1, 3), (5, 4), (3, 1)], "a long, b long")
+    assert dict(connected_components(edges).collect()) == {1: 1, 2: 1, 3: 1, 4: 4, 5: 4}
+    assert len(written) == 1
+
+
 def test_components_of_paths_stars_and_pairs(spark):
     rng = random.Random(1)
     path = list(range(100, 140))
