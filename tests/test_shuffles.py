@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from peakline.operators.current import current_rows
+from peakline.operators.current import STRETCH, current_rows, current_rows_in_place
 from peakline.operators.profile import detect_isotope_pairs
 from peakline.plans import jobs, paired, standards
 from peakline.session import write_results
@@ -87,3 +87,15 @@ def test_merged_lines_move_once(spark):
 
 def test_order_of_results_needs_no_fits(spark, data_dir):
     assert "regr_" not in plan_text(jobs.order_results_job(spark, f"{data_dir}/sf0.001"))
+
+
+def test_only_stretches_with_reloaded_lines_move(spark):
+    once = spark.range(40_000).selectExpr("1L as experiment_id", "id as row_pos", "timestamp'2024-01-01' as loaded_at", "1.0D as area")
+    again = once.where("row_pos = 5000").selectExpr("experiment_id", "row_pos", "timestamp'2024-02-01' as loaded_at", "2.0D as area")
+    unnumbered = again.union(again).selectExpr("experiment_id", "cast(null as long) as row_pos", "loaded_at", "area")
+    lines = once.union(again).union(unnumbered).withColumn("read_in", F.spark_partition_id())
+    found = current_rows_in_place(lines)
+    assert found.drop("read_in").exceptAll(current_rows(lines).drop("read_in")).isEmpty() and found.count() == 40_001
+    assert [r.area for r in found.where("row_pos = 5000").collect()] == [2.0]
+    stayed = found.where(F.col("read_in") == F.spark_partition_id())
+    assert stayed.count() >= 40_000 - STRETCH
