@@ -10,6 +10,7 @@ from peakline.operators.current import STRETCH, current_rows, current_rows_in_pl
 from peakline.operators.profile import detect_isotope_pairs
 from peakline.plans import jobs, paired, standards
 from peakline.session import write_results
+from peakline.sources.ingest import split_transitions
 from peakline.sources.tables import TRANSITIONS_SCHEMA, read_table
 from test_plans import plan_text
 
@@ -99,3 +100,8 @@ def test_only_stretches_with_reloaded_lines_move(spark):
     assert [r.area for r in found.where("row_pos = 5000").collect()] == [2.0]
     stayed = found.where(F.col("read_in") == F.spark_partition_id())
     assert stayed.count() >= 40_000 - STRETCH
+
+
+def test_known_experiments_are_found_without_moving_loads(spark, data_dir, large_tables):
+    tables = [read_table(spark, f"{data_dir}/sf0.001", name) for name in ("transitions", "experiments")]
+    assert "SortMergeJoin" not in plan_text(split_transitions(*tables).quarantine)
