@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from peakline.operators.current import STRETCH, current_rows, current_rows_in_place
 from peakline.operators.profile import detect_isotope_pairs
 from peakline.plans import jobs, paired, standards
+from peakline.plans.auto import run_auto
 from peakline.session import write_results
 from peakline.sources.ingest import split_transitions
 from peakline.sources.tables import TRANSITIONS_SCHEMA, read_table
@@ -105,3 +106,9 @@ def test_only_stretches_with_reloaded_lines_move(spark):
 def test_known_experiments_are_found_without_moving_loads(spark, data_dir, large_tables):
     tables = [read_table(spark, f"{data_dir}/sf0.001", name) for name in ("transitions", "experiments")]
     assert "SortMergeJoin" not in plan_text(split_transitions(*tables).quarantine)
+
+
+def test_routing_experiments_moves_no_rows(spark, data_dir, large_tables):
+    tables = [read_table(spark, f"{data_dir}/sf0.001", name) for name in ("transitions", "sheet_cells", "experiments")]
+    text = plan_text(run_auto(*tables, staged=False).paired)
+    assert not [line for line in text.splitlines() if "SortMergeJoin" in line and "LeftSemi" in line]
