reexport_curve_changes: calibrate only peptides that the files name

Symptom: All loaded peptides were calibrated, then most curves were dropped, as only those in the new files are compared. The text of the files was shuffled to find their header lines, and their rows were written twice.
Evidence: Over 11.5 million loaded rows, 155.9 million rows read and 646 MB shuffled; 2.3 million calibration points were written, 0.7 million of them for peptides in the files.
Fix: The loaded rows are chosen by experiment and the concentration sheet by peptide before calibration. Header lines, one an experiment, are broadcast, and the rows of the files are used as first written; calibrate_files gains from both.
Effect: at 1 GB of input CPU 2923 -> 2115 s, shuffle 7.00 -> 3.88 GB, spill 0.00 -> 0.00 GB, read 7.74 -> 7.12 GB, longest task 42 -> 33 s, peak JVM execution memory of a task 1078 -> 1108 MB; at 6 GB of input CPU 11164 -> 8756 s, shuffle 45.62 -> 25.44 GB, spill 0.54 -> 0.35 GB, read 46.48 -> 42.38 GB, longest task 79 -> 69 s, peak JVM execution memory of a task 1279 -> 1279 MB; with hot keys, at 1 GB of input CPU 1975 -> 2423 s, shuffle 6.99 -> 4.44 GB, spill 0.00 -> 0.00 GB, read 6.91 -> 6.56 GB, longest task 28 -> 38 s, peak JVM execution memory of a task 690 -> 688 MB.

@@ -150,6 +150,18 @@ def sheet_peptides(sheet_cells: DataFrame) -> DataFrame:
             .select("experiment_id", "sheet_row", F.col("value").alias("peptides")))
 
 
+def sheet_rows_of(sheet_cells: DataFrame, peptides: DataFrame) -> DataFrame:
+    """The cells of the sheet rows that name one of ``peptides`` (experiment_id, peptide).
+
+    Cells under a peptide header stay on all rows, as they tell a sheet's peptide column.
+    """
+    named = sheet_peptides(sheet_cells).withColumnRenamed("peptides", "peptide")
+    rows = (named.join(peptides, ["experiment_id", "peptide"], "left_semi")
+            .select("experiment_id", "sheet_row", F.lit(True).alias("_named")).distinct())
+    return (sheet_cells.join(rows, ["experiment_id", "sheet_row"], "left")
+            .where(F.col("_named").isNotNull() | is_peptide_header("header")).select(*sheet_cells.columns))
+
+
 def duplicate_sheet_rows(sheet_cells: DataFrame) -> DataFrame:
     """Sheet peptides listed on more than one row, and whether those rows agree.
 

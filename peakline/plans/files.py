@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from peakline.operators.profile import PAIRED
+from peakline.operators.sheets import sheet_rows_of
 from peakline.plans.auto import curves_of, run_auto, write_auto_results
+from peakline.session import stage_table
 from peakline.sources.files import read_export_files, read_sheet_files, sheet_columns_found
 
 CURVE_KEY = ("experiment_id", "peptide", "curve")
@@ -25,7 +27,7 @@ def calibrate_files(experiments: DataFrame, export_lines: DataFrame, sheet_lines
 
 def _calibrate(experiments: DataFrame, rows: DataFrame, sheet_lines: DataFrame,
                output_path: str | None = None) -> DataFrame:
-    run = run_auto(rows, read_sheet_files(sheet_lines).rows, experiments, deduplicated=True)
+    run = run_auto(rows, read_sheet_files(sheet_lines).rows, experiments, deduplicated=True, stored=True)
     if output_path is not None:
         run = write_auto_results(run, output_path)
     with_rows = rows.select("experiment_id").distinct().withColumn("has_rows", F.lit(True))
@@ -48,10 +50,13 @@ def reexport_curve_changes(experiments: DataFrame, transitions: DataFrame, sheet
     ``change`` is ``both``, ``added`` (only the files give the curve) or ``removed``. Nothing is loaded.
     """
     rows = read_export_files(export_lines).rows
-    exported = rows.where(F.col("peptide").isNotNull()).select("experiment_id", "peptide").distinct()
-    # Only these peptides are compared, but the mode depends on all rows of an experiment.
-    old = curves_of(run_auto(transitions, sheet_cells, experiments)).join(
-        exported, ["experiment_id", "peptide"], "left_semi")
+    exported = stage_table(rows.where(F.col("peptide").isNotNull()).select("experiment_id", "peptide").distinct(),
+                           "exported-peptides")
+    # Only these peptides are compared, but the mode depends on all rows of an experiment. So the loaded rows
+    # are chosen by experiment, and the sheet, without which there are no points, by peptide.
+    loaded = transitions.join(F.broadcast(exported.select("experiment_id").distinct()), "experiment_id", "left_semi")
+    sheet = stage_table(sheet_rows_of(sheet_cells, exported), "exported-sheet-rows")
+    old = curves_of(run_auto(loaded, sheet, experiments))
     new = _calibrate(experiments, rows, sheet_lines)
 
     def side(curves: DataFrame, name: str) -> DataFrame:

@@ -5,8 +5,8 @@ first other line is the header, and double quotes may enclose commas and doubled
 in column order, header case and missing columns, so every line is read by its own file's header.
 Lines that can't be read go to a quarantine with the reason, and never stop another line or file.
 
-Headers are one row per experiment, which Spark broadcasts to the lines while they are small, so the
-lines of a very large export spread over all tasks.
+Headers are one row per experiment and are broadcast to the lines, so the lines of a very large export
+stay where they were read.
 """
 
 from __future__ import annotations
@@ -57,7 +57,7 @@ def file_headers(lines: DataFrame) -> DataFrame:
     filled = _filled(lines)
     first = filled.groupBy("experiment_id").agg(F.min("line_no").alias("line_no"))
     none = F.array().cast("array<string>")
-    return (filled.join(first, ["experiment_id", "line_no"], "left_semi").dropDuplicates(["experiment_id"])
+    return (filled.join(F.broadcast(first), ["experiment_id", "line_no"], "left_semi").dropDuplicates(["experiment_id"])
             .select("experiment_id", F.col("line_no").alias("header_no"),
                     F.coalesce(csv_fields("line"), none).alias("headers")))
 
@@ -85,7 +85,7 @@ def read_export_files(lines: DataFrame) -> FileRows:
     places = headers.select("experiment_id", "header_no", "headers", *[
         (F.array_position(names, header) - 1).cast("int").alias(f"_at_{name}")
         for header, name in TRANSITION_HEADERS.items()])
-    read = (_filled(lines).join(places, "experiment_id").withColumn("fields", csv_fields("line"))
+    read = (_filled(lines).join(F.broadcast(places), "experiment_id").withColumn("fields", csv_fields("line"))
             .where((F.col("line_no") > F.col("header_no")) | F.col("fields").isNull()))
     texts = {name: F.get("fields", F.col(f"_at_{name}")) for name in TRANSITION_HEADERS.values()}
     read = read.select("experiment_id", "line_no", "line", _line_fault().alias("fault"), *[
